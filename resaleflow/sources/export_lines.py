@@ -77,38 +77,62 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
 
 
 def parse_export_lines(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> ParsedExports:
-    """Split export lines into typed records (``schema`` + file_name, line_no) and quarantine rows."""
+    """Split export lines into typed records (``schema`` + file_name, line_no) and quarantine rows.
+
+    Column positions are resolved once per file from its header, so each record only
+    indexes its parsed fields; every step is a narrow projection that stays inside
+    whole-stage codegen.
+    """
     width = len(schema.fields)
     names = [f.name for f in schema.fields]
+    header = F.split(F.col("line"), ",")
     headers = lines.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("h_file"), F.split(F.col("line"), ",").alias("header")
+        F.col("file_name").alias("h_file"),
+        (F.size(header) == width).alias("header_width_ok"),
+        *[F.array_position(header, n).cast("int").alias(f"p{i}") for i, n in enumerate(names)],
     )
     body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
     field_ddl = ", ".join(f"f{i} STRING" for i in range(width)) + ", _corrupt STRING"
-    split = body.select("*", F.from_csv(F.col("line"), field_ddl, CSV_OPTIONS).alias("rec"))
+    split = body.select(
+        "file_name", "line_no", "line", F.from_csv(F.col("line"), field_ddl, CSV_OPTIONS).alias("rec")
+    ).select(
+        "file_name", "line_no", "line",
+        F.array(*[F.col(f"rec.f{i}") for i in range(width)]).alias("fields"),
+        F.col("rec._corrupt").isNotNull().alias("malformed"),
+    )
     bound = split.join(headers, split["file_name"] == headers["h_file"], "left")
-    fields = F.array(*[F.col(f"rec.f{i}") for i in range(width)])
-
-    header_ok = F.col("header").isNotNull() & (F.size("header") == width)
-    typed, checks = [], []
-    for field in schema.fields:
-        pos = F.array_position(F.col("header"), field.name)
-        text = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
-        value, ok = _typed(text, field.dataType)
-        typed.append(value.cast(field.dataType).alias(field.name))
-        checks.append((field.name, ok, pos > 0))
-
-    reason = (
-        F.when(F.col("header").isNull(), F.lit("no header"))
-        .when(~header_ok, F.lit("header does not name the columns"))
+    texts = bound.select(
+        "file_name", "line_no", "line", "malformed",
+        F.col("h_file").isNotNull().alias("has_header"),
+        F.coalesce(F.col("header_width_ok"), F.lit(False)).alias("header_width_ok"),
+        *[(F.coalesce(F.col(f"p{i}"), F.lit(0)) > 0).alias(f"found{i}") for i in range(width)],
+        *[F.when(F.col(f"p{i}") > 0, F.try_element_at(F.col("fields"), F.col(f"p{i}"))).alias(f"t{i}") for i in range(width)],
+    )
+    typed_cols, ok_cols = [], []
+    for i, field in enumerate(schema.fields):
+        value, ok = _typed(F.col(f"t{i}"), field.dataType)
+        typed_cols.append(value.cast(field.dataType).alias(field.name))
+        ok_cols.append(ok.alias(f"ok{i}"))
+    typed = texts.select(
+        "file_name", "line_no", "line", "malformed", "has_header", "header_width_ok",
+        *[F.col(f"found{i}") for i in range(width)],
+        *typed_cols, *ok_cols,
+    )
+    reason = F.coalesce(
+        F.when(~F.col("has_header"), F.lit("no header")),
+        F.when(~F.col("header_width_ok"), F.lit("header does not name the columns")),
+        *[F.when(~F.col(f"found{i}"), F.lit(f"header lacks {n}")) for i, n in enumerate(names)],
+        F.when(F.col("malformed"), F.lit("field count or quoting")),
+        *[F.when(~F.col(f"ok{i}"), F.lit(f"bad {n}")) for i, n in enumerate(names)],
     )
-    for name, _, found in checks:
-        reason = reason.when(~found, F.lit(f"header lacks {name}"))
-    reason = reason.when(F.col("rec._corrupt").isNotNull(), F.lit("field count or quoting"))
-    for name, ok, _ in checks:
-        reason = reason.when(~ok, F.lit(f"bad {name}"))
-
-    parsed = bound.select("file_name", "line_no", "line", *typed, reason.alias("reason"))
-    records = parsed.where(F.col("reason").isNull()).select(*names, "file_name", "line_no")
-    quarantine = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    parsed = typed.select("file_name", "line_no", "line", *names, reason.alias("reason"))
+    good = F.col("has_header") & F.col("header_width_ok") & ~F.col("malformed")
+    for i in range(width):
+        good = good & F.col(f"found{i}") & F.col(f"ok{i}")
+    # Emit each good record through a generator rather than a filter: a filter would be
+    # pushed below the projections and make Spark parse and convert every line twice.
+    payload = F.struct(*[F.col(n) for n in names], F.col("file_name"), F.col("line_no"))
+    records = typed.select(F.inline(F.filter(F.array(payload), lambda _: good)))
+    bad = F.struct(F.col("file_name"), F.col("line_no"), F.col("line"), F.col("reason"))
+    quarantine = parsed.select(F.inline(F.filter(F.array(bad), lambda _: F.col("reason").isNotNull())))
     return ParsedExports(records=records, quarantine=quarantine, parsed=parsed)

@@ -74,13 +74,14 @@ def start_rollup(
     checkpoint_dir: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
-    state_partitions: int = 8,
+    state_partitions: int = 1,
 ) -> StreamingQuery:
     """Start maintaining per-(state, condition group) measures of all rows so far.
 
     The state holds one row per (state, condition group) whatever the input size, and
-    rows are combined map-side before the shuffle, so a few state partitions suffice;
-    their number is fixed by the first run and kept in the checkpoint.
+    rows are combined map-side before the shuffle, so one state partition suffices and
+    keeps the per-batch cost low; the number is fixed by the first run and kept in the
+    checkpoint.
     """
     cleaned = clean_listings(listing_stream(spark, landing_dir, files_per_trigger))
     rollup = cleaned.groupBy(*ROLLUP_KEYS).agg(*measure_aggs())
