@@ -89,28 +89,30 @@ def _slice_panels(df: DataFrame) -> DataFrame:
 
     ``mk``/``sk`` are NULL when the slice's model/state filter is off. A breakdown row
     of value x serves both the slice filtered to x and the slice with that filter off.
+    All rows come from one pass over the rollup: each rollup row generates the panel
+    rows it serves, so the listings are scanned and shuffled once.
     """
     cube = _cube(fine_measures(df))
-    mk = F.when(F.col("g_model") == 0, F.col("model_family"))
-    sk = F.when(F.col("g_state") == 0, F.col("us_state"))
-
-    def rows(cond: Column, panel: str, label: Column, mkey: Column, skey: Column) -> DataFrame:
-        return cube.where(cond).select(
-            mkey.cast("string").alias("mk"), skey.cast("string").alias("sk"),
-            F.lit(panel).alias("panel"), label.cast("string").alias("label"), *MEASURES,
+    g_model, g_state, g_cond = (F.col("g_model") == 0), (F.col("g_state") == 0), (F.col("g_cond") == 0)
+    mk = F.when(g_model, F.col("model_family"))
+    sk = F.when(g_state, F.col("us_state"))
+    none = _str_null()
+
+    def row(when: Column, panel: str, label: Column, mkey: Column, skey: Column) -> Column:
+        return F.struct(
+            when.alias("keep"), mkey.alias("mk"), skey.alias("sk"), F.lit(panel).alias("panel"), label.alias("label")
         )
 
-    rolled_cond = F.col("g_cond") == 1
-    model_rows = rolled_cond & (F.col("g_model") == 0)
-    state_rows = rolled_cond & (F.col("g_state") == 0)
-    return (
-        rows(rolled_cond, "total", _str_null(), mk, sk)
-        .unionByName(rows(F.col("g_cond") == 0, "condition", F.col("condition_group"), mk, sk))
-        .unionByName(rows(model_rows, "model", F.col("model_family"), F.col("model_family"), sk))
-        .unionByName(rows(model_rows, "model", F.col("model_family"), _str_null(), sk))
-        .unionByName(rows(state_rows, "state", F.col("us_state"), mk, F.col("us_state")))
-        .unionByName(rows(state_rows, "state", F.col("us_state"), mk, _str_null()))
+    rolled = ~g_cond
+    rows = F.array(
+        row(rolled, "total", none, mk, sk),
+        row(g_cond, "condition", F.col("condition_group"), mk, sk),
+        row(rolled & g_model, "model", F.col("model_family"), F.col("model_family"), sk),
+        row(rolled & g_model, "model", F.col("model_family"), none, sk),
+        row(rolled & g_state, "state", F.col("us_state"), mk, F.col("us_state")),
+        row(rolled & g_state, "state", F.col("us_state"), mk, none),
     )
+    return cube.select(F.inline(F.filter(rows, lambda r: r["keep"])), *MEASURES).drop("keep")
 
 
 def _request_keys(requests: DataFrame) -> DataFrame:
@@ -129,19 +131,22 @@ def _match(requests: DataFrame, panels: DataFrame, how: str) -> DataFrame:
 def dashboard_for_requests(requests: DataFrame, df: DataFrame) -> DataFrame:
     """All panel rows of each logged request's slice; an unseen filter value gives the zero total row.
 
-    The panel table is small (bounded by distinct model/state/group combinations); the
-    join is an equi-join on the two filter keys, so Spark broadcasts the panels when their
-    measured size allows and otherwise shuffles, splitting hot slices with AQE's skew join.
+    The panel table is small (bounded by distinct model/state/group combinations). One
+    left equi-join on the two filter keys attaches it to the requests: Spark broadcasts
+    the panels when their measured size allows and otherwise shuffles, splitting hot
+    slices with AQE's skew join. A request that matches nothing keeps one row, its
+    zero total.
     """
-    panels = _slice_panels(df)
-    keys = _request_keys(requests)
-    totals = _match(keys, panels.where(F.col("panel") == "total"), "left").select(
-        "request_id", F.lit("total").alias("panel"), _str_null().alias("label"), *MEASURES
-    )
-    others = _match(keys, panels.where(F.col("panel") != "total"), "inner").select(
-        "request_id", "panel", "label", *MEASURES
+    joined = _match(_request_keys(requests), _slice_panels(df), "left")
+    return finish(
+        joined.select(
+            "request_id",
+            F.coalesce(F.col("panel"), F.lit("total")).alias("panel"),
+            F.col("label"),
+            *MEASURES,
+        ),
+        "request_id", "panel", "label",
     )
-    return finish(totals.unionByName(others), "request_id", "panel", "label")
 
 
 def kpi_cards_for_requests(requests: DataFrame, df: DataFrame) -> DataFrame:

@@ -127,11 +127,12 @@ _GROUP_SHARES = (
 
 
 def key_findings(df: DataFrame, k_states: int = 4) -> DataFrame:
-    """The headline findings in one record, from one fine aggregate of the listings.
+    """The headline findings in one record, from one scan of the listings.
 
-    The listings are aggregated once to (model, state, condition group); the model,
-    state and group rankings and the totals are small aggregates of that result, tagged
-    and combined by a single global aggregate.
+    The listings are aggregated once to (model, state, condition group); one grouping-sets
+    rollup of that small result gives the per-model, per-state, per-group and overall
+    figures, a window ranks models and states within their set, and a global aggregate
+    assembles the record.
     """
     fine = df.groupBy("model_family", "us_state", "condition_group").agg(
         F.count(F.lit(1)).alias("n"),
@@ -139,38 +140,31 @@ def key_findings(df: DataFrame, k_states: int = 4) -> DataFrame:
         F.max(_valid_price()).alias("hi"),
         F.count_if(~F.col("is_discounted")).alias("without"),
     )
-    weighted = fine.select("model_family", "us_state", "condition_group", F.col("n"))
-    models = top_values_weighted(weighted.where(F.col("model_family").isNotNull()), "model_family", 1)
-    states = top_values_weighted(weighted, "us_state", k_states)
-    groups = fine.groupBy("condition_group").agg(F.sum("n").alias("n"))
-    totals = fine.agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("without").alias("without"))
-
-    def tagged(frame: DataFrame, part: str, key: str | None, rank: str | None, extra: bool) -> DataFrame:
-        return frame.select(
-            F.lit(part).alias("part"),
-            (F.col(key) if key else F.lit(None)).cast("string").alias("key"),
-            F.col("n").cast("long").alias("n"),
-            (F.col(rank) if rank else F.lit(None)).cast("int").alias("rank"),
-            (F.col("lo") if extra else F.lit(None)).cast("double").alias("lo"),
-            (F.col("hi") if extra else F.lit(None)).cast("double").alias("hi"),
-            (F.col("without") if extra else F.lit(None)).cast("long").alias("without"),
-        )
-
-    parts = (
-        tagged(models, "model", "model_family", "rank", False)
-        .unionByName(tagged(states, "state", "us_state", "rank", False))
-        .unionByName(tagged(groups, "group", "condition_group", None, False))
-        .unionByName(tagged(totals, "total", None, None, True))
+    sets = fine.groupingSets(
+        [["model_family"], ["us_state"], ["condition_group"], []], "model_family", "us_state", "condition_group"
+    ).agg(
+        F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("without").alias("without"),
+        F.grouping_id().alias("gid"),
+    )
+    # grouping_id bits follow (model_family, us_state, condition_group).
+    part = (
+        F.when(F.col("gid") == 3, F.lit("model")).when(F.col("gid") == 5, F.lit("state"))
+        .when(F.col("gid") == 6, F.lit("group")).otherwise(F.lit("total"))
+    )
+    key = F.coalesce(F.col("model_family"), F.col("us_state"), F.col("condition_group"))
+    tagged = sets.select(part.alias("part"), key.alias("key"), "n", "lo", "hi", "without").where(
+        ~((F.col("part") == "model") & F.col("key").isNull())
     )
-    part = F.col("part")
-    agg = parts.agg(
-        F.max(F.when(part == "model", F.col("key"))).alias("most_listed_model"),
-        F.max(F.when(part == "total", F.col("lo"))).alias("min_price"),
-        F.max(F.when(part == "total", F.col("hi"))).alias("max_price"),
-        F.coalesce(F.max(F.when(part == "total", F.col("n"))), F.lit(0)).alias("total"),
-        F.coalesce(F.max(F.when(part == "total", F.col("without"))), F.lit(0)).alias("without"),
-        *[F.coalesce(F.sum(F.when((part == "group") & (F.col("key") == g), F.col("n"))), F.lit(0)).alias(f"n_{name}") for name, g in _GROUP_SHARES],
-        F.array_sort(F.collect_list(F.when(part == "state", F.struct("rank", "key")))).alias("ranked_states"),
+    ranked = tagged.withColumn("rank", F.row_number().over(Window.partitionBy("part").orderBy(F.desc("n"), F.asc("key"))))
+    p = F.col("part")
+    agg = ranked.agg(
+        F.max(F.when((p == "model") & (F.col("rank") == 1), F.col("key"))).alias("most_listed_model"),
+        F.max(F.when(p == "total", F.col("lo"))).alias("min_price"),
+        F.max(F.when(p == "total", F.col("hi"))).alias("max_price"),
+        F.coalesce(F.max(F.when(p == "total", F.col("n"))), F.lit(0)).alias("total"),
+        F.coalesce(F.max(F.when(p == "total", F.col("without"))), F.lit(0)).alias("without"),
+        *[F.coalesce(F.sum(F.when((p == "group") & (F.col("key") == g), F.col("n"))), F.lit(0)).alias(f"n_{name}") for name, g in _GROUP_SHARES],
+        F.array_sort(F.collect_list(F.when((p == "state") & (F.col("rank") <= k_states), F.struct("rank", "key")))).alias("ranked_states"),
     )
     return agg.select(
         "most_listed_model",
