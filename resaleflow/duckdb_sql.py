@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the queries, for checking the Spark jobs against another engine.
+"""DuckDB SQL stating what each query returns, for checking the Spark jobs against another engine.
 
 Each ``<query>.sql`` lies beside the module that computes the query and reads the tables
 by their names (``listings``, ``slice_requests``, ...). Files that read
@@ -29,7 +29,7 @@ def with_cleaned_listings(sql: str) -> str:
     return f"{head}\n{sql}"
 
 
-def reference_queries() -> dict[str, str]:
+def duckdb_queries() -> dict[str, str]:
     """Query name -> complete DuckDB SQL text."""
     out = {}
     for folder in _FOLDERS:

@@ -103,8 +103,8 @@ def csv_export_etl(spark, data_dir):
 
 
 def table_import(spark, data_dir):
-    location = run_folder(spark, "table_import") + "/raw_listings"
-    return import_listings_table(spark, raw_listings(spark, data_dir), "raw_listings_import", location)
+    root = run_folder(spark, "table_import") + "/raw_listings"
+    return import_listings_table(spark, raw_listings(spark, data_dir), "raw_listings_import", root)
 
 
 def cleaned_view(spark, data_dir):

@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from ..functions.sqltext import ident, sql_string
 from ..schema import RAW_SCHEMA, ddl
+from .storage import next_version_path
 
 
-def import_listings_table(spark: SparkSession, df: DataFrame, table: str, location: str | None = None) -> DataFrame:
-    """Create the Parquet table ``table`` with the declared raw schema if needed and load ``df`` into it.
+def import_listings_table(spark: SparkSession, df: DataFrame, table: str, root: str) -> DataFrame:
+    """Import ``df`` as the contents of the Parquet catalog table ``table`` with the declared raw schema.
 
-    The load is an ``INSERT OVERWRITE``: the table's earlier contents are replaced by
-    exactly the rows of ``df``, cast to the declared types in the declared column order.
-    Returns the table as read back.
+    The rows, cast to the declared types in the declared column order, are written as a
+    new version folder under ``root``; only then is the table created on it or switched
+    to it with ``ALTER TABLE ... SET LOCATION``. Readers see the old contents or the new
+    ones, never a mix, and no earlier file is deleted. Returns the table as read back.
     """
-    where = f" LOCATION {sql_string(location)}" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {ident(table)} ({ddl(RAW_SCHEMA)}) USING parquet{where}")
     typed = df.select(*[F.col(ident(f.name)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
-    typed.write.insertInto(table, overwrite=True)
+    location = next_version_path(root)
+    typed.write.mode("errorifexists").parquet(location)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {ident(table)} SET LOCATION {sql_string(location)}")
+        spark.sql(f"REFRESH TABLE {ident(table)}")
+    else:
+        spark.sql(f"CREATE TABLE {ident(table)} ({ddl(RAW_SCHEMA)}) USING parquet LOCATION {sql_string(location)}")
     return spark.table(table)

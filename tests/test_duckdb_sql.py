@@ -1,21 +1,21 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with DuckDB SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from resaleflow.plans import jobs
-from resaleflow.reference_sql import reference_queries
+from resaleflow.duckdb_sql import duckdb_queries
 
 from .compare import diff, duckdb_rows, same
 from .conftest import data_dir
 
-QUERIES = {name: sql for name, sql in reference_queries().items() if hasattr(jobs, name)}
+QUERIES = {name: sql for name, sql in duckdb_queries().items() if hasattr(jobs, name)}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("scale", ["sf0.01"])
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_sql(spark, name, scale):
     folder = data_dir(scale)
     result = getattr(jobs, name)(spark, folder)
     names, expected = duckdb_rows(folder, QUERIES[name])
@@ -25,7 +25,7 @@ def test_matches_reference_sql(spark, name, scale):
 
 
 @pytest.mark.parametrize("name", ["avg_price_by_model", "dashboard_for_requests", "key_findings", "vw_price_by_model", "clean_listings"])
-def test_odd_tables_match_reference_sql(spark, name):
+def test_odd_tables_match_duckdb_sql(spark, name):
     folder = data_dir("sf0.01").rsplit("/", 1)[0] + "/odd"
     result = getattr(jobs, name)(spark, folder)
     names, expected = duckdb_rows(folder, QUERIES[name])
