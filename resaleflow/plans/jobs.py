@@ -223,15 +223,15 @@ def condition_mix_by_model(spark, data_dir):
 
 
 def filter_by_model(spark, data_dir):
-    return slicing.filter_by_model(cleaned_listings(spark, data_dir), "iPhone 12 Pro")
+    return slicing.slice_raw_listings(raw_listings(spark, data_dir), "iPhone 12 Pro", slicing.ALL)
 
 
 def filter_by_state(spark, data_dir):
-    return slicing.filter_by_state(cleaned_listings(spark, data_dir), "TX")
+    return slicing.slice_raw_listings(raw_listings(spark, data_dir), slicing.ALL, "TX")
 
 
 def slice_listings(spark, data_dir):
-    return slicing.slice_listings(cleaned_listings(spark, data_dir), "iPhone 14 Pro Max", "CA")
+    return slicing.slice_raw_listings(raw_listings(spark, data_dir), "iPhone 14 Pro Max", "CA")
 
 
 def dashboard_dataset(spark, data_dir):

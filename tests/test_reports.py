@@ -125,3 +125,21 @@ def test_approximations_within_bounds(spark):
     sellers = {r.seller for r in df.select("seller").distinct().collect() if r.seller is not None}
     estimate = approx.approx_seller_count(df).first().distinct_sellers
     assert abs(estimate - len(sellers)) <= 0.05 * len(sellers)
+
+
+def test_raw_side_slices_select_the_same_rows(spark):
+    raw = edge_listings(spark)
+    cleaned = clean_listings(raw)
+    cases = [("iPhone 12 Pro Max", "All"), ("iPhone 12Pro Max", "All"), ("All", "Unknown"), ("All", "TX"),
+             ("iPhone 14 Pro Max", "CA"), ("iPhone 17", None), (None, None), ("iphone 17", "All")]
+    for model, state in cases:
+        fast = sorted(map(tuple, slicing.slice_raw_listings(raw, model, state).collect()))
+        plain = sorted(map(tuple, slicing.slice_listings(cleaned, model, state).collect()))
+        assert fast == plain, (model, state)
+
+
+def test_slice_filter_reaches_the_scan(spark, tmp_path):
+    path = str(tmp_path / "listings")
+    edge_listings(spark).write.parquet(path)
+    plan = slicing.slice_raw_listings(spark.read.parquet(path), "All", "TX")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(us_state), EqualTo(us_state,TX)]" in plan
