@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, cleaning, dashboard, profiling, quality, reconcile, reports, slicing, views
+from ..operators import approx, cleaning, dashboard, profiling, quality, reconcile, reports, slicing, snapshots, views
 from ..schema import CLEANED_SCHEMA, RAW_SCHEMA
 from ..sources.catalog import import_listings_table
 from ..sources.csv_files import publish_csv, read_csv, read_published_csv
@@ -296,3 +296,20 @@ def approx_median_price_by_model(spark, data_dir):
 
 def approx_seller_count(spark, data_dir):
     return approx.approx_seller_count(raw_listings(spark, data_dir))
+
+
+# Listing snapshots and export monitoring
+
+
+def latest_listings(spark, data_dir):
+    return snapshots.latest_listings(cleaned_listings(spark, data_dir))
+
+
+def export_lateness(spark, data_dir):
+    return profiling.export_lateness(raw_listings(spark, data_dir))
+
+
+def quarantine_summary(spark, data_dir):
+    from ..sources.export_lines import quarantine_summary as summarise
+
+    return summarise(parse_export_lines(read_table(spark, data_dir, "export_lines")).quarantine)

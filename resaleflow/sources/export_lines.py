@@ -136,3 +136,12 @@ def parse_export_lines(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> P
     bad = F.struct(F.col("file_name"), F.col("line_no"), F.col("line"), F.col("reason"))
     quarantine = parsed.select(F.inline(F.filter(F.array(bad), lambda _: F.col("reason").isNotNull())))
     return ParsedExports(records=records, quarantine=quarantine, parsed=parsed)
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined records per file and reason, with the first and last line number."""
+    return quarantine.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+    )

@@ -135,3 +135,16 @@ def test_edge_lines(spark):
         ("f.csv", 7): "bad scraped_at",
         ("g.csv", 2): "no header",
     }
+
+
+def test_quarantine_summary_counts_bad_lines(spark):
+    from collections import Counter
+
+    folder = data_dir("sf0.01")
+    _, bad = brute_force(_lines(folder))
+    per_file = Counter(f for f, _ in bad)
+    got = Counter()
+    for r in jobs.quarantine_summary(spark, folder).collect():
+        got[r.file_name] += r.records
+        assert r.first_line <= r.last_line
+    assert got == per_file
