@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from resaleflow.plans import jobs
 from resaleflow.duckdb_sql import duckdb_queries
 
 from .compare import diff, duckdb_rows, same
-from .conftest import data_dir
+from .conftest import data_dir, data_root
 
 QUERIES = {name: sql for name, sql in duckdb_queries().items() if hasattr(jobs, name)}
 
@@ -24,9 +26,10 @@ def test_matches_duckdb_sql(spark, name, scale):
     assert same(got, expected), diff(got, expected)
 
 
-@pytest.mark.parametrize("name", ["avg_price_by_model", "dashboard_for_requests", "key_findings", "vw_price_by_model", "clean_listings"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
 def test_odd_tables_match_duckdb_sql(spark, name):
-    folder = data_dir("sf0.01").rsplit("/", 1)[0] + "/odd"
+    """The same on the odd tables: NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), "odd")
     result = getattr(jobs, name)(spark, folder)
     names, expected = duckdb_rows(folder, QUERIES[name])
     got = [tuple(r) for r in result.collect()]
