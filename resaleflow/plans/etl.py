@@ -65,7 +65,9 @@ def ingest_exports(lines: DataFrame, published_root: str, quarantine_root: str)
     """
     lines_obs, good_obs, bad_obs = Observation("lines"), Observation("good"), Observation("bad")
     parsed = parse_export_lines(lines)
-    cached = parsed.parsed.observe(lines_obs, F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Keep the raw text only for quarantined records, so the cache holds little more than the typed rows.
+    slim = parsed.parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    cached = slim.observe(lines_obs, F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         names = [c for c in parsed.records.columns if c not in ("file_name", "line_no")]
         good = cached.where(F.col("reason").isNull()).select(*names)
