@@ -75,13 +75,18 @@ def rules_from_table(rules_df: DataFrame) -> list[Rule]:
     return out
 
 
-def listing_targets(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> dict[str, Target]:
-    """Targets ``raw`` and ``cleaned`` sharing one frame, so a suite over both scans once."""
+def listing_targets(raw: DataFrame, raw_columns: Sequence[str] = (), rules: CleaningRules = DEFAULT_RULES) -> dict[str, Target]:
+    """Targets ``raw`` and ``cleaned`` sharing one frame, so a suite over both scans once.
+
+    The raw values of ``raw_columns`` ride along under private names next to the cleaned
+    columns; only the columns the rules read are scanned.
+    """
     cleaned_schema = clean_listings(raw, rules).schema
-    packed = raw.withColumn("__raw", F.struct(*[F.col(ident(c)) for c in raw.columns]))
+    kept = [c for c in dict.fromkeys(raw_columns) if c in raw.columns]
+    packed = raw.select("*", *[F.col(ident(c)).alias(f"__raw_{c}") for c in kept])
     frame = clean_listings(packed, rules)
     return {
-        "raw": Target(frame, lambda c: F.col("__raw").getField(c), tuple(raw.columns), raw.schema),
+        "raw": Target(frame, lambda c: F.col(ident(f"__raw_{c}")), tuple(raw.columns), raw.schema),
         "cleaned": Target(frame, lambda c: F.col(ident(c)), tuple(cleaned_schema.names), cleaned_schema),
     }
 
@@ -218,7 +223,8 @@ def _value_set_result(plan: _Plan, rule: Rule, t: Target, c: Column) -> Column:
 
 def quality_report(raw: DataFrame, rules: Sequence[Rule], cleaning: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Run a rule suite against the raw listings and their cleaned form in one scan."""
-    return evaluate(rules, listing_targets(raw, cleaning))
+    raw_columns = [r.column for r in rules if r.target == "raw" and r.column]
+    return evaluate(rules, listing_targets(raw, raw_columns, cleaning))
 
 
 # Presets for the individual checks of the cleaning job.
