@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ..functions.measures import avg_price as avg_price_col
 from ..functions.measures import measure_aggs
 from ..functions.money import is_valid_price, mean_half_even, pct_half_even, to_cents, to_units
-from .reports import top_values
 
 
 def _valid_price():
@@ -176,13 +175,6 @@ def key_findings(df: DataFrame, k_states: int = 4) -> DataFrame:
     )
 
 
-def top_values_weighted(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Top-k values of ``column`` by summed weight ``n``, ties to the smaller value."""
-    totals = df.groupBy(column).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), F.asc(column)).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc(column)))
-    return totals.select(column, "n", rank.alias("rank"))
-
-
 REPORTING_VIEWS = {
     "vw_price_by_model": vw_price_by_model,
     "vw_listings_by_state": vw_listings_by_state,
@@ -208,10 +200,3 @@ def reporting_view_row_counts(spark: SparkSession, names: list[str]) -> DataFram
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
-
-
-__all__ = [
-    "vw_price_by_model", "vw_listings_by_state", "vw_condition_breakdown", "vw_storage_vs_price",
-    "vw_top_sellers", "vw_kpi_summary", "discount_coverage", "key_findings", "register_reporting_views",
-    "reporting_view_row_counts", "top_values",
-]
