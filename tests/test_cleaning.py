@@ -45,6 +45,7 @@ def test_schema_and_idempotence(spark):
 
 
 def test_odd_values(spark):
+    # Made-up odd rows: padded and lower-case labels, NaN and NULL prices, NULL storage.
     odd = [
         full_row((10, " iPhone 12Pro Max", "Used ", float("nan"), float("nan"), float("nan"), 128, None, None, "tx", None)),
         full_row((11, "iphone 12pro max", "Open box", None, 5.0, None, 64, None, None, None, "s7 ")),

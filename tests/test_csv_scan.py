@@ -111,6 +111,7 @@ def test_edge_lines(spark):
         base.update(values)
         return ",".join(base[n] for n in reversed(RAW_SCHEMA.names))
 
+    # Made-up export lines: a reordered header, quoting, NA, a formatted price, too few fields.
     rows = [
         ("f.csv", 1, header),
         ("f.csv", 2, record(title='"6.1"" screen, ""mint"""', price="12.50")),

@@ -25,6 +25,7 @@ def _same(a, b):
 
 
 def test_csv_round_trip_of_awkward_text(spark):
+    # Made-up titles with quotes, commas, Unicode, edge spaces, NULL and an empty seller.
     rows = [
         full_row(EDGE[0], title='6.1" screen, "mint", café ñ 📱'),
         full_row(EDGE[1], title="  leading and trailing  ", seller=""),

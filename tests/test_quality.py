@@ -34,6 +34,7 @@ def test_individual_checks_on_edge_rows(spark):
 
 
 def test_checks_fail_on_bad_rows(spark):
+    # Made-up damage: drop the only Used row, add a NaN price, add a NULL price.
     without_used = edge_listings(spark, EDGE[1:])
     assert not any(_passed(quality.check_value_set(without_used)).values())
     bad_price = edge_listings(spark, EDGE + [(10, "iPhone 17", "New", float("nan"), None, None, 64, 1, 1, "CA", "s9")])

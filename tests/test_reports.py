@@ -74,6 +74,7 @@ def test_dashboard_panels_sum_to_total(spark):
 
 def test_requests_match_single_slices(spark):
     df = _clean(spark)
+    # Made-up dashboard requests: filters off, NULL, unseen values and the filled state.
     requests = spark.createDataFrame(
         [(1, "All", "All"), (2, None, "TX"), (3, "iPhone 14 Pro Max", None), (4, "iPhone 17", "NY"), (5, "All", "Unknown"), (6, "ZZ", "All")],
         "request_id bigint, model string, state string",
