@@ -97,6 +97,7 @@ def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
         .orderBy(F.desc("listings"), F.col(column).asc())
         .limit(k)
     )
+    # The limit runs first (a top-k per partition, then a merge), so the rank window sees k rows.
     rank = F.row_number().over(Window.orderBy(F.desc("listings"), F.col(column).asc()))
     return counts.select(column, "listings", rank.cast("int").alias("rank"))
 

@@ -56,6 +56,7 @@ def vw_listings_by_state(df: DataFrame) -> DataFrame:
 def vw_condition_breakdown(df: DataFrame) -> DataFrame:
     """Listings per condition group and its percent of all listings."""
     counts = df.groupBy("condition_group").agg(F.count(F.lit(1)).cast("long").alias("listings"))
+    # A window over the whole result is fine here: it holds at most four aggregated rows.
     everything = F.sum("listings").over(Window.partitionBy())
     return counts.select("condition_group", "listings", pct_half_even(F.col("listings"), everything).alias("pct_of_total"))
 
@@ -89,6 +90,7 @@ def vw_top_sellers(df: DataFrame, k: int = 20) -> DataFrame:
         .orderBy(F.desc("units_sold"), F.asc("seller"))
         .limit(k)
     )
+    # The limit runs first, so the rank window sees at most k rows.
     rank = F.row_number().over(Window.orderBy(F.desc("units_sold"), F.asc("seller")))
     return totals.select("seller", F.col("units_sold").cast("long"), rank.cast("int").alias("rank"))
 

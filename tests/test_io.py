@@ -86,3 +86,11 @@ def test_export_ingest_accounts_for_every_line(spark):
     assert report.lines_read == body
     assert report.rows_written + report.records_quarantined == body
     assert read_published_csv(spark, f"{out}/published", CLEANED_SCHEMA).count() == report.rows_written
+
+
+def test_export_ingest_publishes_cleaned_parsed_records(spark):
+    folder = data_dir("sf0.01")
+    published = jobs.csv_export_etl(spark, folder)
+    parsed = jobs.csv_scan(spark, folder).drop("file_name", "line_no")
+    assert published.schema.simpleString() == CLEANED_SCHEMA.simpleString()
+    assert _same(published, clean_listings(parsed))
