@@ -20,3 +20,21 @@ def latest_listings(df: DataFrame) -> DataFrame:
         F.max_by(F.struct(*[F.col(ident(c)) for c in others]), F.col("scraped_at")).alias("latest")
     )
     return latest.select("listing_id", *[F.col("latest").getField(c).alias(c) for c in others])
+
+
+def latest_inventory_by_model(df: DataFrame) -> DataFrame:
+    """Per non-NULL model, over each listing's latest scrape: listings, units still
+    available and units sold so far. Built on :func:`latest_listings`, whose map-side
+    combine keeps often-scraped listings cheap; the per-model rollup is a second small
+    aggregate.
+    """
+    latest = latest_listings(df.select("listing_id", "scraped_at", "model_family", "available", "sold"))
+    return (
+        latest.where(F.col("model_family").isNotNull())
+        .groupBy("model_family")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("listings"),
+            F.sum(F.coalesce(F.col("available").cast("long"), F.lit(0))).alias("units_available"),
+            F.sum(F.coalesce(F.col("sold").cast("long"), F.lit(0))).alias("units_sold"),
+        )
+    )

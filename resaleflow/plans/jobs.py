@@ -313,3 +313,7 @@ def quarantine_summary(spark, data_dir):
     from ..sources.export_lines import quarantine_summary as summarise
 
     return summarise(parse_export_lines(read_table(spark, data_dir, "export_lines")).quarantine)
+
+
+def latest_inventory_by_model(spark, data_dir):
+    return snapshots.latest_inventory_by_model(cleaned_listings(spark, data_dir))
