@@ -94,3 +94,10 @@ def test_export_ingest_publishes_cleaned_parsed_records(spark):
     parsed = jobs.csv_scan(spark, folder).drop("file_name", "line_no")
     assert published.schema.simpleString() == CLEANED_SCHEMA.simpleString()
     assert _same(published, clean_listings(parsed))
+
+
+def test_outputs_go_under_the_configured_checkpoint_folder(spark):
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first.startswith(configured.rstrip("/") + "/resaleflow/job/")
+    assert first != second
