@@ -144,3 +144,19 @@ def test_slice_filter_reaches_the_scan(spark, tmp_path):
     edge_listings(spark).write.parquet(path)
     plan = slicing.slice_raw_listings(spark.read.parquet(path), "All", "TX")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(us_state), EqualTo(us_state,TX)]" in plan
+
+
+def test_registered_views_match_their_functions(spark):
+    raw = edge_listings(spark)
+    raw.createOrReplaceTempView("edge_views_raw")
+    from resaleflow.operators.cleaning import register_cleaned_view
+
+    cleaned = register_cleaned_view(spark, "edge_views_raw", "edge_views_cleaned")
+    names = views.register_reporting_views(spark, "edge_views_cleaned")
+    assert names == list(views.REPORTING_VIEWS)
+    for name, fn in views.REPORTING_VIEWS.items():
+        via_sql = sorted(map(tuple, spark.sql(f"SELECT * FROM {name}").collect()), key=repr)
+        direct = sorted(map(tuple, fn(cleaned).collect()), key=repr)
+        assert via_sql == direct, name
+    counts = {r.view_name: r.row_count for r in views.reporting_view_row_counts(spark, names).collect()}
+    assert counts["vw_kpi_summary"] == 1 and counts["vw_top_sellers"] == 6 and counts["vw_condition_breakdown"] == 4
