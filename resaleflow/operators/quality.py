@@ -44,9 +44,6 @@ class Rule:
     expected_count: int | None = None
     expected_values: tuple[str, ...] | None = None
 
-    def __post_init__(self):
-        if self.kind not in KINDS:
-            raise ValueError(f"unknown check kind {self.kind!r} in rule {self.name!r}")
 
 
 @dataclass(frozen=True)
@@ -146,6 +143,9 @@ def evaluate(rules: Sequence[Rule], targets: dict[str, Target], baseline: str =
         if rule.target not in targets:
             raise ValueError(f"rule {rule.name!r} names unknown target {rule.target!r}")
         t = targets[rule.target]
+        if rule.kind not in KINDS:
+            results.append(_lit_result(rule, f"unknown check kind {rule.kind}", "one of " + ", ".join(KINDS), False))
+            continue
         if rule.kind == "column_count":
             n = len(t.columns)
             results.append(_lit_result(rule, str(n), str(rule.expected_count), n == rule.expected_count))

@@ -99,3 +99,10 @@ def test_reconcile_catches_changed_numbers(spark):
     tampered = published.withColumn("sold", F.when(F.col("listing_id") == 2, F.lit(1201)).otherwise(F.col("sold")))
     failed = {(r.check_name, r.target) for r in reconcile.reconcile_kpis(tampered, cleaned).collect() if not r.passed}
     assert failed == {("sum_sold", "all"), ("sum_sold", "reset")}
+
+
+def test_unknown_rule_kind_fails_its_row_only(spark):
+    raw = edge_listings(spark)
+    rules = [quality.Rule("odd", "no_such_kind", "raw"), quality.Rule("c", "row_count", "cleaned")]
+    got = _passed(quality.quality_report(raw, rules))
+    assert got == {("odd", "raw"): False, ("c", "cleaned"): True}
