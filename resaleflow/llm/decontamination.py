@@ -7,8 +7,8 @@ window and of an item, both as long as the item, often agree in some sampled pla
 Windows that agree with an item in all places of any of several samples are verified by
 their exact edit distance.
 
-Before that, windows are dropped that have too few words in common with the items of their
-length to be within that distance at all; this loses nothing.
+Before that, windows are dropped that have too few words, or too few rare words, in common with
+the items of their length to be within that distance at all; this loses nothing.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from resaleflow.llm.text_arrays import chunks, mix, word_hashes
 MAX_EDITS = 0.2
 #: Walks, and sampled places of each: at MAX_EDITS about 95% of the passages are found, with fewer edits nearly all.
 WALKS, PLACES = 24, 3
+#: That many of an item's rare words must occur in a window: of any so many more than may be edited, at least these remain.
+RARE_WORDS = 6
 #: A benchmark is broadcast in blocks of about that many words.
 BLOCK_WORDS = 200_000
 _FOUND = "doc_id long, item_id long, first_word long, n_words long, n_edits long"
@@ -39,15 +41,17 @@ def _lower(data: np.ndarray) -> np.ndarray:
 def walk_keys(words: np.ndarray, walk: int) -> np.ndarray:
     """One key per row of word hashes: what walk number `walk` meets at its sampled places."""
     rows, n = words.shape
-    places = np.sort(np.random.default_rng([walk, n]).choice(2 * n, PLACES, replace=False))
-    at, key, all_rows = np.zeros(rows, np.int64), np.full(rows, walk, _U64), np.arange(rows)
-    padded = np.column_stack([words, np.zeros(rows, _U64)])
+    places = np.sort(np.random.default_rng([walk, n]).choice(2 * n, PLACES, replace=False)).tolist()
+    words = np.column_stack([words, np.zeros(rows, _U64)]).ravel()
+    at, key, last = np.arange(rows) * (n + 1), np.full(rows, walk, _U64), np.arange(1, rows + 1) * (n + 1) - 1
+    coins = words + _U64(walk + 1)
     for step in range(places[-1] + 1):
-        word = padded[all_rows, at]
         if step in places:
-            key = mix(key ^ word)
-        coin = mix(word + _U64(1 + step + (walk << 20)))
-        at = np.minimum(at + (coin >> _U64(63)).astype(np.int64), n)
+            key = mix(key ^ words[at])
+        if step % 64 == 0:
+            coins = mix(coins)  # each word's coins for the next 64 steps
+        at += (coins[at] >> _U64(step % 64) & _U64(1)).astype(np.int64)
+        np.minimum(at, last, out=at)
     return key
 
 
@@ -67,12 +71,14 @@ def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class _Items:
     """Benchmark items by length, with the keys of their walks and the words they use."""
 
-    def __init__(self, items: list[tuple[int | None, str]]):
+    def __init__(self, items: list[tuple[int | None, str]], max_edits: float):
+        sizes: dict[int, int] = {}
         by_length: dict[int, dict[bytes, tuple[int | None, np.ndarray]]] = {}
         for item_id, text in items:
             for chunk in chunks(pa.array([text])):
                 chunk.data = _lower(chunk.data)
                 words = word_hashes(chunk)
+                sizes.update(zip(words.tolist(), (chunk.ends - chunk.starts).tolist(), strict=True))
                 if len(words):
                     by_length.setdefault(len(words), {}).setdefault(words.tobytes() + str(item_id).encode(), (item_id, words))
         self.lengths = sorted(by_length)
@@ -84,63 +90,86 @@ class _Items:
             self.keys.append([(k[o := np.argsort(k)], o) for k in keys])
         self.used = np.unique(np.concatenate([w.ravel() for w in self.words])) if self.words else np.zeros(0, _U64)
         self.in_length = np.array([np.isin(self.used, w) for w in self.words]).reshape(len(self.words), -1)
+        # Any choice of words would do; long ones that few items have are the most telling.
+        found, times = np.unique(np.concatenate([w.ravel() for w in self.words]) if self.words else self.used, return_counts=True)
+        common = dict(zip(found.tolist(), times.tolist(), strict=True))
+        self.most = [int(max_edits * n + 1e-9) for n in self.lengths]
+        self.rare_in_length = np.zeros_like(self.in_length)
+        for k, words in enumerate(self.words):
+            rare = [sorted(w.tolist(), key=lambda x: (common[x] - sizes[x], x))[: self.most[k] + RARE_WORDS] for w in words]
+            self.rare_in_length[k] = np.isin(self.used, np.array([x for r in rare for x in r], _U64))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.used >> _U64(44)] = True
 
 
-def _matches(items: _Items, words: np.ndarray, last: np.ndarray, text: np.ndarray, max_edits: float) -> Iterator[tuple]:
-    """(text, item's id, first word, length, edits) of the passages of a chunk that were found."""
+def _windows(items: _Items, words: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each item length the first words of the windows that could be close enough to an item."""
     near = np.flatnonzero(items.maybe[words >> _U64(44)])
     rank = np.minimum(np.searchsorted(items.used, words[near]), len(items.used) - 1)
     hit = items.used[rank] == words[near]
     near, rank = near[hit], rank[hit]
+
+    def enough(have: np.ndarray, starts: np.ndarray, n: int, least: int) -> np.ndarray:
+        places = near[have]
+        return starts[np.searchsorted(places, starts + n) - np.searchsorted(places, starts) >= least]
+
     for k, n in enumerate(items.lengths):
-        if n > len(words):
-            break
-        most = int(max_edits * n + 1e-9)
-        # Windows that hold enough words of items of this length; each word is one of the window's edits otherwise.
-        own = near[items.in_length[k][rank]]
-        if len(own) < n - most:
+        # Windows with `least` rare words in a row of them: those that reach from the first one to the last.
+        rare, least = near[items.rare_in_length[k][rank]], min(RARE_WORDS, n - items.most[k])
+        if len(rare) < least:
             continue
-        edges = np.zeros(len(words) + 1, np.int32)
-        edges[own + 1] = 1
-        total = np.cumsum(edges, dtype=np.int32)
-        starts = np.flatnonzero(total[n:] - total[:-n] >= n - most)
-        starts = starts[starts + n <= last[starts]]
-        if not len(starts):
+        first, final = rare[: len(rare) - least + 1], rare[least - 1 :]
+        close = final - first < n
+        if not close.any():
             continue
-        windows = words[starts[:, None] + np.arange(n)]
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        tried = np.zeros(0, np.int64)
-        n_items = len(items.ids[k])
-        for walk, (keys, order) in enumerate(items.keys[k]):
-            found = walk_keys(windows, walk)
-            low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
-            sizes = high - low
-            window = np.repeat(np.arange(len(found)), sizes)
-            item = order[np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-            pairs = np.setdiff1d(window * n_items + item, tried)
-            tried = np.union1d(tried, pairs)
-            for part in np.array_split(pairs, -(-len(pairs) // 20_000) or 1):
-                window, item = part // n_items, part % n_items
-                edits = edit_distances(windows[window], items.words[k][item])
-                for w, i, e in zip(window[edits <= most], item[edits <= most], edits[edits <= most], strict=True):
-                    key = (int(text[starts[w]]), int(i))
-                    best[key] = min(best.get(key, (n + 1, 0)), (int(e), int(starts[w])))
-        yield from ((t, items.ids[k][i], s, n, e) for (t, i), (e, s) in best.items())
-
-
-def _find(shared, max_edits: float):
+        begins, ends = np.maximum(final[close] - n + 1, 0), first[close] + 1
+        starts = np.unique(np.repeat(begins - np.cumsum(ends - begins) + (ends - begins), ends - begins) + np.arange((ends - begins).sum()))
+        starts = starts[starts + n <= last[np.minimum(starts, len(last) - 1)]]
+        starts = enough(items.in_length[k][rank], starts, n, n - items.most[k])
+        if len(starts):
+            yield k, starts
+
+
+def _verified(items: _Items, k: int, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows, items of length number k and their edit distances, for pairs that meet in a sample and are close enough."""
+    n_items, tried = len(items.ids[k]), []
+    for walk, (keys, order) in enumerate(items.keys[k]):
+        found = walk_keys(windows, walk)
+        low = np.searchsorted(keys, found)
+        sizes = np.searchsorted(keys, found, "right") - low
+        item = order[np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        tried.append(np.repeat(np.arange(len(found)), sizes) * n_items + item)
+    pairs = np.unique(np.concatenate(tried))
+    edits = [edit_distances(windows[p // n_items], items.words[k][p % n_items]) for p in np.array_split(pairs, len(pairs) // 20_000 + 1)]
+    edits = np.concatenate(edits)
+    close = edits <= items.most[k]
+    return pairs[close] // n_items, pairs[close] % n_items, edits[close]
+
+
+def _find(shared):
+    def of_batch(batch: pa.RecordBatch) -> list[tuple]:
+        items, waiting = shared.value, {}
+        for chunk in chunks(batch.column("text")):
+            chunk.data = _lower(chunk.data)
+            words, text = word_hashes(chunk), chunk.text_of_word()
+            for k, starts in _windows(items, words, chunk.word_at[1:][text]):
+                own = text[starts]
+                found = words[starts[:, None] + np.arange(items.lengths[k])], own + chunk.rows.start, starts - chunk.word_at[own]
+                waiting.setdefault(k, []).append(found)
+        best: dict[tuple[int, int, int], tuple[int, int]] = {}
+        for k, parts in waiting.items():
+            windows, rows, starts = (np.concatenate(x) for x in zip(*parts, strict=True))
+            for part in range(0, len(windows), 50_000):
+                window, item, edits = _verified(items, k, windows[part : part + 50_000])
+                for w, i, e in zip((window + part).tolist(), item.tolist(), edits.tolist(), strict=True):
+                    key = (int(rows[w]), k, i)
+                    best[key] = min(best.get(key, (e, int(starts[w]))), (e, int(starts[w])))
+        ids = batch.column("doc_id").to_pylist()
+        return [(ids[row], items.ids[k][i], start, items.lengths[k], e) for (row, k, i), (e, start) in best.items()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            ids = batch.column("doc_id").to_pylist()
-            for chunk in chunks(batch.column("text")):
-                chunk.data = _lower(chunk.data)
-                words, text = word_hashes(chunk), chunk.text_of_word()
-                for t, item, start, n, edits in _matches(shared.value, words, chunk.word_at[1:][text], text, max_edits):
-                    rows.append((ids[chunk.rows.start + t], item, start - int(chunk.word_at[t]), n, edits))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
+            columns = list(zip(*of_batch(batch), strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [c.split()[0] for c in _FOUND.split(", ")])
 
     return run
@@ -162,7 +191,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, max_edits: float = MA
     block, size = [], 0
 
     def search(items: list) -> DataFrame:
-        return texts.mapInArrow(_find(spark.sparkContext.broadcast(_Items(items)), max_edits), _FOUND)
+        return texts.mapInArrow(_find(spark.sparkContext.broadcast(_Items(items, max_edits))), _FOUND)
 
     for row in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct().toLocalIterator():
         block.append((row[0], row[1]))
