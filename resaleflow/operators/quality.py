@@ -1,8 +1,8 @@
 """Data-quality rules as Spark jobs that return result rows.
 
-A rule suite is evaluated in one aggregate per scanned table: the raw listings and their
-cleaned form are read in the same scan (cleaning is a per-row projection), and each rule
-contributes a few counters to that aggregate. Schema rules are answered from the schema.
+A rule suite is evaluated in one aggregate for the raw listings and one for their cleaned form,
+to which each rule contributes a few counters. Schema rules are answered from the columns
+that the listings came with.
 Every result row is ``(check_name, target, observed, expected, passed)``.
 """
 
@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.sqltext import ident
+from ..schema import RAW_SCHEMA
 from .cleaning import DEFAULT_RULES, CleaningRules, clean_listings
 
 RESULT_SCHEMA = T.StructType(
@@ -54,6 +56,7 @@ class Target:
     column: Callable[[str], Column]
     columns: tuple[str, ...]
     schema: T.StructType
+    missing: tuple[str, ...] = ()
 
 
 def rules_from_table(rules_df: DataFrame) -> list[Rule]:
@@ -72,20 +75,21 @@ def rules_from_table(rules_df: DataFrame) -> list[Rule]:
     return out
 
 
-def listing_targets(raw: DataFrame, raw_columns: Sequence[str] = (), rules: CleaningRules = DEFAULT_RULES) -> dict[str, Target]:
-    """Targets ``raw`` and ``cleaned`` sharing one frame, so a suite over both scans once.
+def listing_targets(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, clean: Callable[[DataFrame, CleaningRules], DataFrame] = clean_listings
+) -> dict[str, Target]:
+    """Targets ``raw``, the listings with the columns they came with, and ``cleaned``, what ``clean`` makes of them.
 
-    The raw values of ``raw_columns`` ride along under private names next to the cleaned
-    columns; only the columns the rules read are scanned.
+    Each is counted on its own frame, so that rows lost in cleaning show. If listings lack a
+    column that cleaning needs, every rule on ``cleaned`` fails and names it.
     """
-    cleaned_schema = clean_listings(raw, rules).schema
-    kept = [c for c in dict.fromkeys(raw_columns) if c in raw.columns]
-    packed = raw.select("*", *[F.col(ident(c)).alias(f"__raw_{c}") for c in kept])
-    frame = clean_listings(packed, rules)
-    return {
-        "raw": Target(frame, lambda c: F.col(ident(f"__raw_{c}")), tuple(raw.columns), raw.schema),
-        "cleaned": Target(frame, lambda c: F.col(ident(c)), tuple(cleaned_schema.names), cleaned_schema),
-    }
+    by_name = lambda c: F.col(ident(c))
+    found = Target(raw, by_name, tuple(raw.columns), raw.schema)
+    missing = tuple(c for c in RAW_SCHEMA.names if c not in raw.columns)
+    if missing:
+        return {"raw": found, "cleaned": Target(raw, by_name, (), raw.schema, missing)}
+    cleaned = clean(raw, rules)
+    return {"raw": found, "cleaned": Target(cleaned, by_name, tuple(cleaned.columns), cleaned.schema)}
 
 
 def _digits(c: Column) -> Column:
@@ -141,8 +145,12 @@ def evaluate(rules: Sequence[Rule], targets: dict[str, Target], baseline: str =
 
     for rule in rules:
         if rule.target not in targets:
-            raise ValueError(f"rule {rule.name!r} names unknown target {rule.target!r}")
+            results.append(_lit_result(rule, f"unknown target {rule.target}", "one of " + ", ".join(targets), False))
+            continue
         t = targets[rule.target]
+        if t.missing:
+            results.append(_lit_result(rule, "columns missing: " + ", ".join(t.missing), "all columns that cleaning needs", False))
+            continue
         if rule.kind not in KINDS:
             results.append(_lit_result(rule, f"unknown check kind {rule.kind}", "one of " + ", ".join(KINDS), False))
             continue
@@ -176,13 +184,15 @@ def evaluate(rules: Sequence[Rule], targets: dict[str, Target], baseline: str =
         elif rule.kind == "value_set":
             results.append(_value_set_result(plan, rule, t, c))
 
-    if len(plan.aggs) > 1:
-        raise ValueError("rules of one evaluation must read targets that share one frame")
-    if plan.aggs:
-        (key, aggs), = plan.aggs.items()
-        one_row = plan.frames[key].agg(*aggs)
-    else:
+    # Each frame gives one row of counters; together they are one row again.
+    rows = [plan.frames[key].agg(*aggs) for key, aggs in plan.aggs.items()]
+    if not rows:
         one_row = targets[baseline].frame.sparkSession.range(1)
+    elif len(rows) == 1:
+        one_row = rows[0]
+    else:
+        both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+        one_row = both.agg(*[F.max(c).alias(c) for c in both.columns])
     return one_row.select(F.inline(F.array(*results)))
 
 
@@ -222,9 +232,8 @@ def _value_set_result(plan: _Plan, rule: Rule, t: Target, c: Column) -> Column:
 
 
 def quality_report(raw: DataFrame, rules: Sequence[Rule], cleaning: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Run a rule suite against the raw listings and their cleaned form in one scan."""
-    raw_columns = [r.column for r in rules if r.target == "raw" and r.column]
-    return evaluate(rules, listing_targets(raw, raw_columns, cleaning))
+    """Run a rule suite against the raw listings and their cleaned form, with one aggregate for each."""
+    return evaluate(rules, listing_targets(raw, cleaning))
 
 
 # Presets for the individual checks of the cleaning job.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.sqltext import ident
+from .cleaning import clean_listings
 
 
 def latest_listings(df: DataFrame) -> DataFrame:
@@ -38,3 +39,52 @@ def latest_inventory_by_model(df: DataFrame) -> DataFrame:
             F.sum(F.coalesce(F.col("sold").cast("long"), F.lit(0))).alias("units_sold"),
         )
     )
+
+
+def price_history(raw: DataFrame) -> DataFrame:
+    """Each re-scrape of a listing with the price of the scrape before it, and the change in dollars and percent.
+
+    Rows equal in listing_id and scraped_at are copies of one scrape. Models are cleaned, prices
+    are as scraped, with NaN as NULL.
+    """
+    price = F.when(~F.isnan("price"), F.col("price"))
+    cleaned = clean_listings(raw.select("*", price.alias("scraped_price")))
+    scrapes = cleaned.groupBy("listing_id", "scraped_at").agg(F.first("model_family").alias("model_family"), F.first("scraped_price").alias("price"))
+    order = Window.partitionBy("listing_id").orderBy("scraped_at")
+    before = scrapes.withColumns({"previous_scraped_at": F.lag("scraped_at").over(order), "previous_price": F.lag("price").over(order)})
+    change = F.col("price") - F.col("previous_price")
+    return before.where("previous_scraped_at is not null").select(
+        "listing_id", "scraped_at", "previous_scraped_at", "model_family", "price", "previous_price",
+        F.round(change, 2).alias("price_change"),
+        F.when(F.col("previous_price") != 0, 100 * change / F.col("previous_price")).alias("pct_change"),
+    )
+
+
+def seller_concentration(raw: DataFrame) -> DataFrame:
+    """Sellers by units sold, with their share of all listings and units, alone and together with those before them.
+
+    A listing counts by its latest scrape. Sellers are ranked within their number of units, and these
+    numbers among each other, so that no task has to sort all sellers.
+    """
+    latest = latest_listings(raw.select("listing_id", "scraped_at", "seller", "sold"))
+    per_seller = latest.groupBy("seller").agg(F.count(F.lit(1)).alias("listings"), F.sum(F.coalesce(F.col("sold").cast("long"), F.lit(0))).alias("units_sold"))
+    totals = per_seller.agg(F.struct(F.sum("listings").alias("listings"), F.sum("units_sold").alias("units"))).scalar()
+    known = per_seller.where("seller is not null")
+    above = Window.orderBy(F.desc("units_sold")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = known.groupBy("units_sold").agg(F.count(F.lit(1)).alias("sellers"), F.sum("listings").alias("level_listings"))
+    levels = levels.select(
+        "units_sold",
+        *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(n) for c, n in (
+            ("sellers", "sellers_above"), ("level_listings", "listings_above"), (F.col("sellers") * F.col("units_sold"), "units_above"),
+        )],
+    )
+    within = Window.partitionBy("units_sold").orderBy("seller").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = known.withColumns({"place": F.count(F.lit(1)).over(within), "listings_here": F.sum("listings").over(within)})
+    percent = lambda part, total: F.when(F.col("totals")[total] != 0, 100 * part / F.col("totals")[total])
+    return ranked.join(levels, "units_sold").withColumn("totals", totals).select(
+        "seller", (F.col("sellers_above") + F.col("place")).alias("rank"), "listings", "units_sold",
+        percent(F.col("listings"), "listings").alias("pct_of_listings"),
+        percent(F.col("units_sold"), "units").alias("pct_of_units"),
+        percent(F.col("listings_above") + F.col("listings_here"), "listings").alias("top_pct_of_listings"),
+        percent(F.col("units_above") + F.col("place") * F.col("units_sold"), "units").alias("top_pct_of_units"),
+    )

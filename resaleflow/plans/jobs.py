@@ -2,8 +2,9 @@
 ``<name>.parquet`` (``listings``, ``export_lines``, ``slice_requests``, ``quality_rules``)
 and returns its result as a DataFrame.
 
-Jobs that publish files write a fresh run folder under the session's shared
-``spark.checkpoint.dir`` and return what they wrote, read back.
+Jobs that publish files have one folder each, for every folder of tables, under the session's
+shared ``spark.checkpoint.dir``. A run adds a version there, which replaces earlier ones for
+readers, and returns what it wrote, read back.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from ..schema import CLEANED_SCHEMA, RAW_SCHEMA
 from ..sources.catalog import import_listings_table
 from ..sources.csv_files import publish_csv, read_csv, read_published_csv
 from ..sources.export_lines import parse_export_lines
-from ..sources.listings import read_listings, read_table, table_path
-from ..sources.storage import latest_version, run_folder
+from ..sources.listings import read_listings, read_table, register_raw_view, table_path
+from ..sources.storage import job_folder, latest_version, run_folder
 from .etl import etl_report_frame, ingest_exports, run_etl
 
 
@@ -72,7 +73,7 @@ def preview_rows(spark, data_dir):
 
 
 def _publish_listings(spark, data_dir) -> tuple[str, object]:
-    root = run_folder(spark, "etl_run") + "/published_listings"
+    root = job_folder(spark, "etl_run", data_dir) + "/published_listings"
     return root, run_etl(raw_listings(spark, data_dir), root)
 
 
@@ -82,14 +83,13 @@ def etl_run(spark, data_dir):
 
 
 def published_scan(spark, data_dir):
-    root, _ = _publish_listings(spark, data_dir)
-    return read_published_csv(spark, root, CLEANED_SCHEMA)
+    _, report = _publish_listings(spark, data_dir)
+    return read_csv(spark, report.published_path, CLEANED_SCHEMA)
 
 
 def csv_sink(spark, data_dir):
-    root = run_folder(spark, "csv_sink") + "/listings_csv"
-    publish_csv(raw_listings(spark, data_dir), root)
-    return read_published_csv(spark, root, RAW_SCHEMA)
+    root = job_folder(spark, "csv_sink", data_dir) + "/listings_csv"
+    return read_csv(spark, publish_csv(raw_listings(spark, data_dir), root), RAW_SCHEMA)
 
 
 def csv_scan(spark, data_dir):
@@ -97,7 +97,7 @@ def csv_scan(spark, data_dir):
 
 
 def csv_export_etl(spark, data_dir):
-    folder = run_folder(spark, "csv_export_etl")
+    folder = job_folder(spark, "csv_export_etl", data_dir)
     report = ingest_exports(read_table(spark, data_dir, "export_lines"), f"{folder}/published_listings", f"{folder}/quarantine")
     return read_csv(spark, report.published_path, CLEANED_SCHEMA)
 
@@ -108,7 +108,7 @@ def table_import(spark, data_dir):
 
 
 def cleaned_view(spark, data_dir):
-    raw_listings(spark, data_dir).createOrReplaceTempView("raw_listings")
+    register_raw_view(spark, table_path(data_dir, "listings"), "raw_listings")
     cleaning.register_cleaned_view(spark, "raw_listings", "cleaned_listings")
     return spark.sql("SELECT * FROM cleaned_listings")
 
@@ -124,36 +124,36 @@ def reporting_views_refresh(spark, data_dir):
 
 def quality_report(spark, data_dir):
     rules = quality.rules_from_table(read_table(spark, data_dir, "quality_rules"))
-    return quality.quality_report(raw_listings(spark, data_dir), rules)
+    return quality.quality_report(read_table(spark, data_dir, "listings"), rules)
 
 
 def check_row_count(spark, data_dir):
-    return quality.check_row_count(raw_listings(spark, data_dir))
+    return quality.check_row_count(read_table(spark, data_dir, "listings"))
 
 
 def check_schema(spark, data_dir):
-    return quality.check_schema(raw_listings(spark, data_dir))
+    return quality.check_schema(read_table(spark, data_dir, "listings"))
 
 
 def check_not_null(spark, data_dir):
-    return quality.check_not_null(raw_listings(spark, data_dir))
+    return quality.check_not_null(read_table(spark, data_dir, "listings"))
 
 
 def check_forbidden_value(spark, data_dir):
-    return quality.check_forbidden_value(raw_listings(spark, data_dir))
+    return quality.check_forbidden_value(read_table(spark, data_dir, "listings"))
 
 
 def check_range(spark, data_dir):
-    return quality.check_range(raw_listings(spark, data_dir))
+    return quality.check_range(read_table(spark, data_dir, "listings"))
 
 
 def check_value_set(spark, data_dir):
-    return quality.check_value_set(raw_listings(spark, data_dir))
+    return quality.check_value_set(read_table(spark, data_dir, "listings"))
 
 
 def check_output(spark, data_dir):
     root, _ = _publish_listings(spark, data_dir)
-    expected = raw_listings(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"))
+    expected = read_table(spark, data_dir, "listings").agg(F.count(F.lit(1)).alias("rows"))
     return reconcile.check_output(spark, root, expected, len(CLEANED_SCHEMA.fields))
 
 
@@ -317,3 +317,11 @@ def quarantine_summary(spark, data_dir):
 
 def latest_inventory_by_model(spark, data_dir):
     return snapshots.latest_inventory_by_model(cleaned_listings(spark, data_dir))
+
+
+def price_history(spark, data_dir):
+    return snapshots.price_history(raw_listings(spark, data_dir))
+
+
+def seller_concentration(spark, data_dir):
+    return snapshots.seller_concentration(raw_listings(spark, data_dir))

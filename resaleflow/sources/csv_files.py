@@ -23,6 +23,8 @@ WRITE_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "nullValue": "",
     "emptyValue": '""',
+    # Fields may hold line breaks, so that a file is read as a whole.
+    "maxRecordsPerFile": "500000",
 }
 
 # Reading: an unquoted empty field is NULL and a quoted empty field is an empty string.
@@ -47,8 +49,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
-    """Read CSV part files by their header; with a schema, header names must match it."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
+    """Read CSV part files by their header; with a schema, header names must match it.
+
+    ``multi_line`` lets fields hold line breaks; each file is then read by one task.
+    """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from datetime import datetime, timezone
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +60,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/resaleflow/{job}/{new_version_id()}"
 
 
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder where each run of ``job`` on the tables in ``data_dir`` publishes, one version after the other."""
+    tables = data_dir.rstrip("/")
+    return f"{shared_root(spark)}/resaleflow/{job}/{tables.rpartition('/')[2]}-{crc32(tables.encode()):08x}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

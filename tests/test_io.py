@@ -25,12 +25,13 @@ def _same(a, b):
 
 
 def test_csv_round_trip_of_awkward_text(spark):
-    # Made-up titles with quotes, commas, Unicode, edge spaces, NULL and an empty seller.
+    # Made-up titles with quotes, commas, Unicode, edge spaces, line breaks, NULL and an empty seller.
     rows = [
         full_row(EDGE[0], title='6.1" screen, "mint", café ñ 📱'),
         full_row(EDGE[1], title="  leading and trailing  ", seller=""),
         full_row(EDGE[2], title=None, price=float("nan")),
         full_row(EDGE[3], title='"', seller=","),
+        *(full_row(EDGE[4 + i], title=f"line{end}break, {end}") for i, end in enumerate(("\n", "\r", "\r\n"))),
     ]
     df = spark.createDataFrame(rows, RAW_SCHEMA)
     root = run_folder(spark, "test_csv") + "/out"

@@ -61,7 +61,7 @@ def test_rule_suite_from_table(spark):
     assert passed[("raw_column_count", "raw")] and passed[("cleaned_column_count", "cleaned")]
 
 
-def test_suite_reads_the_table_once(spark, tmp_path):
+def test_suite_reads_the_table_once_for_each_target(spark, tmp_path):
     path = str(tmp_path / "listings")
     edge_listings(spark).write.parquet(path)
     raw = spark.read.parquet(path)
@@ -72,7 +72,19 @@ def test_suite_reads_the_table_once(spark, tmp_path):
         quality.Rule("d", "range", "cleaned", column="price", lo=50.0, hi=6000.0),
     ]
     plan = quality.quality_report(raw, rules)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_lost_rows_and_other_columns_fail(spark, tmp_path):
+    raw = edge_listings(spark)
+    lossy = quality.listing_targets(raw, clean=lambda df, rules: clean_listings(df, rules).where("listing_id > 2"))
+    row = quality.evaluate([quality.Rule("rows", "row_count", "cleaned")], lossy).first()
+    assert (row.expected, row.passed) == ("9", False) and int(row.observed) < 9
+    one_more = _passed(quality.check_schema(raw.withColumn("extra", F.lit(1))))
+    assert one_more[("column_count", "raw")] is False and one_more[("column_count", "cleaned")] is False
+    one_less = quality.check_schema(raw.drop("title")).collect()
+    assert not any(r.passed for r in one_less) and "title" in one_less[-1].observed
+    assert not quality.quality_report(raw, [quality.Rule("x", "not_null", "nowhere", column="price")]).first().passed
 
 
 def test_output_checks(spark):
