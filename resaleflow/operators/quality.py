@@ -31,6 +31,8 @@ RESULT_SCHEMA = T.StructType(
 )
 
 KINDS = ("row_count", "column_count", "required_columns", "not_null", "forbidden_value", "range", "value_set")
+# Kinds that judge each row by itself.
+ROW_KINDS = ("not_null", "forbidden_value", "range", "value_set")
 
 
 @dataclass(frozen=True)
@@ -174,10 +176,10 @@ def evaluate(rules: Sequence[Rule], targets: dict[str, Target], baseline: str =
             continue
         c = t.column(rule.column)
         if rule.kind == "not_null":
-            nulls = plan.counter(t.frame, F.count_if(c.isNull()))
+            nulls = plan.counter(t.frame, F.count_if(_breaks(rule, t)))
             results.append(_result(rule, _digits(nulls), F.lit("0"), nulls == 0))
         elif rule.kind == "forbidden_value":
-            hits = plan.counter(t.frame, F.count_if(c.isin(list(rule.expected_values or ()))))
+            hits = plan.counter(t.frame, F.count_if(_breaks(rule, t)))
             results.append(_result(rule, _digits(hits), F.lit("0"), hits == 0))
         elif rule.kind == "range":
             results.append(_range_result(plan, rule, t, c))
@@ -196,11 +198,23 @@ def evaluate(rules: Sequence[Rule], targets: dict[str, Target], baseline: str =
     return one_row.select(F.inline(F.array(*results)))
 
 
+def _breaks(rule: Rule, t: Target) -> Column:
+    """Whether a row breaks a rule of one of ``ROW_KINDS``."""
+    c = t.column(rule.column)
+    if rule.kind == "not_null":
+        return c.isNull()
+    if rule.kind == "forbidden_value":
+        return c.isin(list(rule.expected_values or ()))
+    if rule.kind == "value_set":
+        return c.isNull() | ~c.isin(list(rule.expected_values or ()))
+    nan = F.isnan(c) if _is_floating(t.schema, rule.column) else F.lit(False)
+    return c.isNotNull() & (nan | (c < F.lit(rule.lo)) | (c > F.lit(rule.hi)))
+
+
 def _range_result(plan: _Plan, rule: Rule, t: Target, c: Column) -> Column:
     nan = F.isnan(c) if _is_floating(t.schema, rule.column) else F.lit(False)
-    outside = nan | (c < F.lit(rule.lo)) | (c > F.lit(rule.hi))
     present = plan.counter(t.frame, F.count(c))
-    bad = plan.counter(t.frame, F.count_if(c.isNotNull() & outside))
+    bad = plan.counter(t.frame, F.count_if(_breaks(rule, t)))
     valid = F.when(~nan, c)
     lo = plan.counter(t.frame, F.min(valid))
     hi = plan.counter(t.frame, F.max(valid))
@@ -231,6 +245,26 @@ def _value_set_result(plan: _Plan, rule: Rule, t: Target, c: Column) -> Column:
     return _result(rule, observed, F.lit("exactly: " + ", ".join(values)), all_seen & (extra == 0) & (nulls == 0))
 
 
+def rule_violations(raw: DataFrame, rules: Sequence[Rule], cleaning: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The listing rows that break a rule on single rows, once for each such rule; other kinds of rule give none.
+
+    Each target is read once, whatever the number of rules. Rules on columns that a target lacks
+    give no rows, as :func:`quality_report` fails them for the whole table.
+    """
+    place = ("listing_id", "scraped_at", "export_file")
+    found = []
+    for name, target in listing_targets(raw, cleaning).items():
+        own = [r for r in rules if r.target == name and r.kind in ROW_KINDS and r.column in target.columns]
+        broken = [
+            F.when(_breaks(r, target), F.struct(F.lit(r.name).alias("rule_name"), F.lit(name).alias("target"), F.lit(r.column).alias("column_name")))
+            for r in own
+        ]
+        # Without rules the array is empty, and so is the result.
+        none = F.array().cast("array<struct<rule_name:string,target:string,column_name:string>>")
+        found.append(target.frame.select(F.inline(F.array_compact(F.array(*broken)) if broken else none), *place))
+    return reduce(DataFrame.unionByName, found)
+
+
 def quality_report(raw: DataFrame, rules: Sequence[Rule], cleaning: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Run a rule suite against the raw listings and their cleaned form, with one aggregate for each."""
     return evaluate(rules, listing_targets(raw, cleaning))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.money import mean_half_even, to_cents
 from ..functions.sqltext import ident
+from ..schema import RAW_SCHEMA
 from .cleaning import clean_listings
 
 
@@ -23,6 +25,21 @@ def latest_listings(df: DataFrame) -> DataFrame:
     return latest.select("listing_id", *[F.col("latest").getField(c).alias(c) for c in others])
 
 
+def latest_of_feeds(listings: DataFrame, records: DataFrame) -> DataFrame:
+    """One raw row per listing_id of either source, the one scraped last, taken whole.
+
+    At equal times a feed record (with file_name and line_no) beats a row of ``listings``, and
+    among feed records the greatest file name, then the greatest line number wins. A missing
+    time counts as oldest. So feeds can be merged in any order, and again.
+    """
+    names = [F.col(ident(c)) for c in RAW_SCHEMA.names]
+    # In comparisons of structs NULL comes first.
+    known = listings.select(F.struct(*names).alias("row"), F.struct("scraped_at", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no")).alias("rank"))
+    new = records.select(F.struct(*names).alias("row"), F.struct("scraped_at", "file_name", "line_no").alias("rank"))
+    rows = known.unionByName(new).where("row.listing_id is not null")
+    return rows.groupBy("row.listing_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+
+
 def latest_inventory_by_model(df: DataFrame) -> DataFrame:
     """Per non-NULL model, over each listing's latest scrape: listings, units still
     available and units sold so far. Built on :func:`latest_listings`, whose map-side
@@ -88,3 +105,24 @@ def seller_concentration(raw: DataFrame) -> DataFrame:
         percent(F.col("listings_above") + F.col("listings_here"), "listings").alias("top_pct_of_listings"),
         percent(F.col("units_above") + F.col("place") * F.col("units_sold"), "units").alias("top_pct_of_units"),
     )
+
+
+def weekly_price_trend(cleaned: DataFrame) -> DataFrame:
+    """Mean asking price of each model in each week from Monday, UTC, and its change from the week before in percent.
+
+    A listing counts once a week, by its latest scrape in it.
+    """
+    # Day 0 of Unix time was a Thursday.
+    day = F.floor(F.unix_micros("scraped_at") / F.lit(86_400_000_000)).cast("int")
+    dated = cleaned.select("listing_id", "scraped_at", "model_family", "price", F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7))).alias("week_start"))
+    latest = dated.groupBy("listing_id", "week_start").agg(F.max_by(F.struct("model_family", "price"), "scraped_at").alias("latest"))
+    cents = to_cents(F.col("latest.price"))
+    weeks = latest.where("latest.model_family is not null").groupBy("latest.model_family", "week_start").agg(
+        F.count(F.lit(1)).alias("listings"), mean_half_even(F.sum(cents), F.count(cents)).alias("avg_price")
+    )
+    order = Window.partitionBy("model_family").orderBy("week_start")
+    before = F.when(F.lag("week_start").over(order) == F.date_sub("week_start", 7), F.lag("avg_price").over(order))
+    return weeks.withColumn("before", before).select(
+        "model_family", "week_start", "listings", "avg_price",
+        F.when(F.col("before") != 0, 100 * (F.col("avg_price") - F.col("before")) / F.col("before")).alias("change_pct"),
+    )

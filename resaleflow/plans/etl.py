@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.cleaning import clean_listings
+from ..operators.snapshots import latest_of_feeds
+from ..schema import RAW_SCHEMA
 from ..sources.csv_files import publish_csv
-from ..sources.export_lines import parse_export_lines
-from ..sources.storage import publish_parquet
+from ..sources.export_lines import parse_export_lines, split_stored, store_parsed
+from ..sources.storage import publish_parquet, run_folder
 
 
 @dataclass(frozen=True)
@@ -60,20 +62,32 @@ def etl_report_frame(spark: SparkSession, report: EtlReport) -> DataFrame:
 def ingest_exports(lines: DataFrame, published_root: str, quarantine_root: str) -> IngestReport:
     """Parse raw export lines, publish cleaned good records as CSV and bad records as quarantine.
 
-    The parsed lines are persisted so that both outputs come from one parse; a lost
-    cached block is recomputed from the input lines.
+    The parsed lines are written once to a folder of this run, from which both outputs are read.
     """
+    spark = lines.sparkSession
     lines_obs, good_obs, bad_obs = Observation("lines"), Observation("good"), Observation("bad")
-    parsed = parse_export_lines(lines)
-    # Keep the raw text only for quarantined records, so the cache holds little more than the typed rows.
-    slim = parsed.parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    cached = slim.observe(lines_obs, F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        names = [c for c in parsed.records.columns if c not in ("file_name", "line_no")]
-        good = cached.where(F.col("reason").isNull()).select(*names)
-        bad = cached.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        published = publish_csv(clean_listings(good).observe(good_obs, F.count(F.lit(1)).alias("rows")), published_root)
-        quarantine = publish_parquet(bad.observe(bad_obs, F.count(F.lit(1)).alias("rows")), quarantine_root)
-    finally:
-        cached.unpersist()
+    count = F.count(F.lit(1)).alias("rows")
+    records, quarantined = store_and_split(parse_export_lines(lines).parsed.observe(lines_obs, count), run_folder(spark, "parsed_exports"))
+    cleaned = clean_listings(records.select(*RAW_SCHEMA.names))
+    published = publish_csv(cleaned.observe(good_obs, count), published_root)
+    quarantine = publish_parquet(quarantined.observe(bad_obs, count), quarantine_root)
     return IngestReport(_count(lines_obs), _count(bad_obs), _count(good_obs), published, quarantine)
+
+
+def store_and_split(parsed: DataFrame, folder: str, required: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) of parsed lines, both read from one written copy in ``folder``."""
+    store_parsed(parsed, folder, required)
+    schema = T.StructType([*parsed.schema.fields, T.StructField("rejected", T.BooleanType())])
+    return split_stored(parsed.sparkSession.read.schema(schema).parquet(folder))
+
+
+def merge_feeds(listings: DataFrame, lines: DataFrame, inventory_root: str, quarantine_root: str) -> tuple[str, str]:
+    """Publish the inventory of ``listings`` brought up to date with the good records of CSV feeds.
+
+    Records without a listing_id are quarantined like those that can't be parsed. Returns the
+    paths of the new versions of inventory and quarantine.
+    """
+    folder = run_folder(lines.sparkSession, "parsed_feeds")
+    records, quarantined = store_and_split(parse_export_lines(lines).parsed, folder, required=("listing_id",))
+    inventory = clean_listings(latest_of_feeds(listings, records))
+    return publish_parquet(inventory, inventory_root), publish_parquet(quarantined, quarantine_root)

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, cleaning, dashboard, profiling, quality, reconcile, reports, slicing, snapshots, views
+from ..operators import approx, cleaning, dashboard, estimates, profiling, quality, reconcile, reports, slicing, snapshots, titles, views
 from ..schema import CLEANED_SCHEMA, RAW_SCHEMA
 from ..sources.catalog import import_listings_table
 from ..sources.csv_files import publish_csv, read_csv, read_published_csv
 from ..sources.export_lines import parse_export_lines
 from ..sources.listings import read_listings, read_table, register_raw_view, table_path
-from ..sources.storage import job_folder, latest_version, run_folder
+from ..sources.storage import job_folder, latest_version, publish_parquet, run_folder
+from . import etl
 from .etl import etl_report_frame, ingest_exports, run_etl
 
 
@@ -99,9 +100,18 @@ def csv_scan(spark, data_dir):
 def csv_export_etl(spark, data_dir):
     folder = job_folder(spark, "csv_export_etl", data_dir)
     report = ingest_exports(read_table(spark, data_dir, "export_lines"), f"{folder}/published_listings", f"{folder}/quarantine")
+    counts = [(report.lines_read, report.records_quarantined, report.rows_written)]
+    publish_parquet(spark.createDataFrame(counts, "lines_read long, records_quarantined long, rows_written long"), f"{folder}/report")
     return read_csv(spark, report.published_path, CLEANED_SCHEMA)
 
 
+def merge_feeds(spark, data_dir):
+    folder = job_folder(spark, "merge_feeds", data_dir)
+    lines = read_table(spark, data_dir, "export_lines")
+    inventory, _ = etl.merge_feeds(raw_listings(spark, data_dir), lines, f"{folder}/inventory", f"{folder}/quarantine")
+    return spark.read.schema(CLEANED_SCHEMA).parquet(inventory)
+
+
 def table_import(spark, data_dir):
     root = run_folder(spark, "table_import") + "/raw_listings"
     return import_listings_table(spark, raw_listings(spark, data_dir), "raw_listings_import", root)
@@ -127,6 +137,11 @@ def quality_report(spark, data_dir):
     return quality.quality_report(read_table(spark, data_dir, "listings"), rules)
 
 
+def rule_violations(spark, data_dir):
+    rules = quality.rules_from_table(read_table(spark, data_dir, "quality_rules"))
+    return quality.rule_violations(read_table(spark, data_dir, "listings"), rules)
+
+
 def check_row_count(spark, data_dir):
     return quality.check_row_count(read_table(spark, data_dir, "listings"))
 
@@ -325,3 +340,15 @@ def price_history(spark, data_dir):
 
 def seller_concentration(spark, data_dir):
     return snapshots.seller_concentration(raw_listings(spark, data_dir))
+
+
+def weekly_price_trend(spark, data_dir):
+    return snapshots.weekly_price_trend(cleaned_listings(spark, data_dir))
+
+
+def price_estimates(spark, data_dir):
+    return estimates.price_estimates(cleaned_listings(spark, data_dir))
+
+
+def fill_from_titles(spark, data_dir):
+    return titles.fill_from_titles(cleaned_listings(spark, data_dir))

@@ -3,9 +3,9 @@
 Input is one row per physical line: ``(file_name, line_no, line)``. Line 1 of each file
 is its header; every other line is a record whose fields bind to columns by that file's
 own header, so files may order their columns differently. Parsing is distributed: each
-record is split by Spark's CSV parser (``from_csv``) where it lies, and the header of its
-file is attached by an equi-join on ``file_name`` against the one-row-per-file header
-table (broadcast when its measured size allows, shuffled otherwise).
+line gets the header of its file by an equi-join on ``file_name`` against the
+one-row-per-file header table (broadcast when its measured size allows, shuffled
+otherwise), and is then split by Spark's CSV parser (``from_csv``).
 
 Records with a wrong field count, broken quoting, or a non-empty numeric or time field
 that does not parse are set aside as quarantine rows with their file, line and reason.
@@ -30,6 +30,9 @@ _SPECIAL_DOUBLE = ("NaN",)
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssX"
 
+# Headers of all files are broadcast up to this size.
+BROADCAST_BYTES = 64 << 20
+
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -76,8 +79,35 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, missing | (shaped & value.isNotNull())
 
 
+def _attach_headers(lines: DataFrame, headers: DataFrame, schema: T.StructType) -> DataFrame:
+    """Lines with the column positions that their file's header gives.
+
+    The headers' size is measured first, so that raw lines are shuffled only if the headers
+    of all files are too large to broadcast.
+    """
+    names = F.split(F.col("header"), ",")
+    positions = headers.select(
+        F.col("file_name").alias("h_file"), "header",
+        (F.size(names) == len(schema.fields)).alias("header_width_ok"),
+        *[F.array_position(names, f.name).cast("int").alias(f"p{i}") for i, f in enumerate(schema.fields)],
+    )
+    row_bytes = F.octet_length("file_name") + F.octet_length("header") + 16 * (len(schema.fields) + 2)
+    size = headers.agg(F.sum(row_bytes)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        positions = F.broadcast(positions)
+    return lines.join(positions, lines["file_name"] == positions["h_file"], "left")
+
+
 def parse_export_lines(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> ParsedExports:
-    """Split export lines into typed records (``schema`` + file_name, line_no) and quarantine rows.
+    """Split numbered export lines into typed records (``schema`` + file_name, line_no) and quarantine rows."""
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    return parse_records(lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line"), headers, schema)
+
+
+def parse_records(body: DataFrame, headers: DataFrame, schema: T.StructType = RAW_SCHEMA, skip_headers: bool = False) -> ParsedExports:
+    """Split record lines (file_name, line_no, line) by the header lines (file_name, header) of their files.
+
+    ``skip_headers`` leaves out lines that equal their file's header.
 
     Column positions are resolved once per file from its header, so each record only
     indexes its parsed fields; every step is a narrow projection that stays inside
@@ -85,22 +115,12 @@ def parse_export_lines(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> P
     """
     width = len(schema.fields)
     names = [f.name for f in schema.fields]
-    header = F.split(F.col("line"), ",")
-    headers = lines.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("h_file"),
-        (F.size(header) == width).alias("header_width_ok"),
-        *[F.array_position(header, n).cast("int").alias(f"p{i}") for i, n in enumerate(names)],
-    )
-    body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
     field_ddl = ", ".join(f"f{i} STRING" for i in range(width)) + ", _corrupt STRING"
-    split = body.select(
-        "file_name", "line_no", "line", F.from_csv(F.col("line"), field_ddl, CSV_OPTIONS).alias("rec")
-    ).select(
-        "file_name", "line_no", "line",
-        F.array(*[F.col(f"rec.f{i}") for i in range(width)]).alias("fields"),
-        F.col("rec._corrupt").isNotNull().alias("malformed"),
-    )
-    bound = split.join(headers, split["file_name"] == headers["h_file"], "left")
+    lines = _attach_headers(body, headers, schema)
+    if skip_headers:
+        lines = lines.where(~F.col("line").eqNullSafe(F.col("header")))
+    bound = lines.withColumn("rec", F.from_csv(F.col("line"), field_ddl, CSV_OPTIONS))
+    bound = bound.withColumns({"fields": F.array(*[F.col(f"rec.f{i}") for i in range(width)]), "malformed": F.col("rec._corrupt").isNotNull()})
     texts = bound.select(
         "file_name", "line_no", "line", "malformed",
         F.col("h_file").isNotNull().alias("has_header"),
@@ -138,6 +158,21 @@ def parse_export_lines(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> P
     return ParsedExports(records=records, quarantine=quarantine, parsed=parsed)
 
 
+def store_parsed(parsed: DataFrame, path: str, required: tuple[str, ...] = ()) -> None:
+    """Write parsed lines (``ParsedExports.parsed``) once, with good and rejected ones in folders of their own.
+
+    Records without a value in a ``required`` column are rejected too. Only rejected lines keep their text.
+    """
+    reason = F.coalesce("reason", *[F.when(F.col(c).isNull(), F.lit(f"no {c}")) for c in required])
+    rows = parsed.withColumn("reason", reason).withColumn("rejected", F.col("reason").isNotNull())
+    rows.withColumn("line", F.when(F.col("rejected"), F.col("line"))).write.partitionBy("rejected").parquet(path)
+
+
+def split_stored(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) of parsed lines read back from where :func:`store_parsed` wrote them."""
+    return stored.where("not rejected").drop("line", "reason", "rejected"), stored.where("rejected").select(*QUARANTINE_SCHEMA.names)
+
+
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     """Quarantined records per file and reason, with the first and last line number."""
     return quarantine.groupBy("file_name", "reason").agg(

@@ -98,6 +98,12 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{max(committed)}"
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob ``pattern`` whose writing was finished."""
+    p, fs = _fs(spark, f"{pattern}/{COMMIT_MARKER}")
+    return sorted(str(status.getPath().getParent()) for status in fs.globStatus(p) or [])
+
+
 def publish_parquet(df, root: str) -> str:
     """Publish ``df`` as a new Parquet version of the table at ``root``; returns the version path."""
     path = next_version_path(root)

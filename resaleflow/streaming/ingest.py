@@ -1,12 +1,13 @@
 """Structured Streaming over export files landing in a folder.
 
-Export files land in ``landing_dir`` as they are produced. Two streaming jobs read them
-with the declared raw schema, one micro-batch per file by default:
+Export files land in ``landing_dir`` as they are produced. Three streaming jobs read them,
+one micro-batch per file by default:
 
 * :func:`start_ingest` cleans each arriving row and appends it to the published table
   through Spark's file sink. The sink's commit log and the query checkpoint make the
   append exactly-once: a job stopped at any point and restarted writes no row twice and
   loses none.
+* :func:`start_csv_ingest` does so for real CSV files, which name their columns in a header.
 * :func:`start_rollup` keeps additive measures per (state, condition group) in the
   streaming state store and, after every micro-batch, writes the complete rollup as a new
   snapshot version. The dashboard figures (:func:`kpi_bundle`, :func:`condition_counts`,
@@ -16,15 +17,20 @@ with the declared raw schema, one micro-batch per file by default:
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.measures import finish, measure_aggs
 from ..operators.cleaning import clean_listings
 from ..operators.reports import kpi_from_state_measures
-from ..schema import RAW_SCHEMA
-from ..sources.storage import VERSION_PREFIX, latest_version, new_version_id
+from ..schema import CLEANED_SCHEMA, RAW_SCHEMA
+from ..sources.export_files import parse_files, read_lines
+from ..sources.export_lines import QUARANTINE_SCHEMA, split_stored, store_parsed
+from ..sources.storage import VERSION_PREFIX, committed_folders, latest_version, new_version_id
 
 ROLLUP_KEYS = ("us_state", "condition_group")
 
@@ -67,6 +73,42 @@ def read_published(spark: SparkSession, published_dir: str) -> DataFrame:
     return spark.read.parquet(published_dir)
 
 
+def start_csv_ingest(
+    spark: SparkSession,
+    landing_dir: str,
+    published_dir: str,
+    checkpoint_dir: str,
+    files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start cleaning the records of real CSV files that land in a folder, and setting bad ones aside.
+
+    Files must appear whole, by a rename for instance. Each micro-batch writes its good and bad
+    records together, in one commit. A batch that is run again after a stop finds its
+    commit, or writes anew beside what the stopped attempt left, which readers skip. Batches are
+    told apart by checkpoint folder and number.
+    """
+    feed = f"{published_dir.rstrip('/')}/feed={crc32(checkpoint_dir.rstrip('/').encode()):08x}"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{feed}/batch={batch_id:012d}"
+        if not committed_folders(batch.sparkSession, f"{folder}/attempt=*"):
+            store_parsed(clean_listings(parse_files(batch).parsed), f"{folder}/attempt={new_version_id()}")
+
+    lines = read_lines(spark.readStream.option("maxFilesPerTrigger", files_per_trigger), landing_dir)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
+    return _trigger(writer, available_now).start()
+
+
+def read_csv_ingest(spark: SparkSession, published_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(cleaned listings, quarantine) of all micro-batches that :func:`start_csv_ingest` has committed."""
+    schema = T.StructType([*QUARANTINE_SCHEMA.fields, *CLEANED_SCHEMA.fields, T.StructField("rejected", T.BooleanType())])
+    folders = committed_folders(spark, f"{published_dir.rstrip('/')}/feed=*/batch=*/attempt=*")
+    reader = spark.read.schema(schema).option("basePath", published_dir)
+    records, quarantine = split_stored(reader.parquet(*folders) if folders else spark.createDataFrame([], schema))
+    return records.select(*CLEANED_SCHEMA.names), quarantine
+
+
 def start_rollup(
     spark: SparkSession,
     landing_dir: str,
