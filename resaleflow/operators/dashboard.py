@@ -15,6 +15,8 @@ from ..functions.labels import floored_thousands_label, money_label, thousands_l
 from .slicing import ALL, request_key, slice_listings
 
 _KEYS = ("model_family", "us_state", "condition_group")
+#: Requests of one slice are answered in up to that many tasks, each with its own copy of the slice's rows.
+COPIES = 16
 
 
 def fine_measures(df: DataFrame) -> DataFrame:
@@ -124,8 +126,10 @@ def _request_keys(requests: DataFrame) -> DataFrame:
 
 
 def _match(requests: DataFrame, panels: DataFrame, how: str) -> DataFrame:
-    cond = requests["req_mk"].eqNullSafe(panels["mk"]) & requests["req_sk"].eqNullSafe(panels["sk"])
-    return requests.join(panels, cond, how)
+    requests = requests.withColumn("req_copy", F.pmod(F.xxhash64("request_id"), F.lit(COPIES)).cast("int"))
+    panels = panels.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    same_slice = requests["req_mk"].eqNullSafe(panels["mk"]) & requests["req_sk"].eqNullSafe(panels["sk"])
+    return requests.join(panels, same_slice & (requests["req_copy"] == panels["copy"]), how)
 
 
 def dashboard_for_requests(requests: DataFrame, df: DataFrame) -> DataFrame:
@@ -133,8 +137,8 @@ def dashboard_for_requests(requests: DataFrame, df: DataFrame) -> DataFrame:
 
     The panel table is small (bounded by distinct model/state/group combinations). One
     left equi-join on the two filter keys attaches it to the requests: Spark broadcasts
-    the panels when their measured size allows and otherwise shuffles, splitting hot
-    slices with AQE's skew join. A request that matches nothing keeps one row, its
+    the panels when their measured size allows and otherwise shuffles; the requests of a hot
+    slice, such as the unfiltered page, are then spread over several tasks. A request that matches nothing keeps one row, its
     zero total.
     """
     joined = _match(_request_keys(requests), _slice_panels(df), "left")

@@ -87,15 +87,11 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     if not fs.exists(p):
         return None
     jvm = spark.sparkContext._jvm
-    committed = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
-                committed.append(name)
-    if not committed:
-        return None
-    return f"{root.rstrip('/')}/{max(committed)}"
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    for name in sorted((n for n in names if n.startswith(VERSION_PREFIX)), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}", COMMIT_MARKER)):
+            return f"{root.rstrip('/')}/{name}"
+    return None
 
 
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:

@@ -8,11 +8,10 @@ one micro-batch per file by default:
   append exactly-once: a job stopped at any point and restarted writes no row twice and
   loses none.
 * :func:`start_csv_ingest` does so for real CSV files, which name their columns in a header.
-* :func:`start_rollup` keeps additive measures per (state, condition group) in the
-  streaming state store and, after every micro-batch, writes the complete rollup as a new
-  snapshot version. The dashboard figures (:func:`kpi_bundle`, :func:`condition_counts`,
-  :func:`state_counts`) are small reads of the newest committed snapshot. A replayed batch
-  rewrites an identical snapshot, so restarts never double count.
+* :func:`start_rollup` writes additive measures per (export file, state, condition group) of
+  each micro-batch. The dashboard figures (:func:`kpi_bundle`, :func:`condition_counts`,
+  :func:`state_counts`) are sums over these small tables, after all files so far or after
+  any one of them.
 """
 
 from __future__ import annotations
@@ -30,9 +29,10 @@ from ..operators.reports import kpi_from_state_measures
 from ..schema import CLEANED_SCHEMA, RAW_SCHEMA
 from ..sources.export_files import parse_files, read_lines
 from ..sources.export_lines import QUARANTINE_SCHEMA, split_stored, store_parsed
-from ..sources.storage import VERSION_PREFIX, committed_folders, latest_version, new_version_id
+from ..sources.storage import committed_folders, new_version_id
 
-ROLLUP_KEYS = ("us_state", "condition_group")
+ROLLUP_KEYS = ("export_file", "us_state", "condition_group")
+ROLLUP_COLUMNS = "export_file string, us_state string, condition_group string, listings bigint, price_n bigint, price_cents bigint, units_sold bigint"
 
 
 def listing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
@@ -73,6 +73,12 @@ def read_published(spark: SparkSession, published_dir: str) -> DataFrame:
     return spark.read.parquet(published_dir)
 
 
+def _new_attempt(spark: SparkSession, results_dir: str, batch_id: int) -> str | None:
+    """Where to write the result of a micro-batch; None if an earlier attempt at the same batch has committed it."""
+    folder = f"{results_dir}/batch={batch_id:012d}"
+    return None if committed_folders(spark, f"{folder}/attempt=*") else f"{folder}/attempt={new_version_id()}"
+
+
 def start_csv_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -91,9 +97,8 @@ def start_csv_ingest(
     feed = f"{published_dir.rstrip('/')}/feed={crc32(checkpoint_dir.rstrip('/').encode()):08x}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{feed}/batch={batch_id:012d}"
-        if not committed_folders(batch.sparkSession, f"{folder}/attempt=*"):
-            store_parsed(clean_listings(parse_files(batch).parsed), f"{folder}/attempt={new_version_id()}")
+        if attempt := _new_attempt(batch.sparkSession, feed, batch_id):
+            store_parsed(clean_listings(parse_files(batch).parsed), attempt)
 
     lines = read_lines(spark.readStream.option("maxFilesPerTrigger", files_per_trigger), landing_dir)
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
@@ -110,63 +115,45 @@ def read_csv_ingest(spark: SparkSession, published_dir: str) -> tuple[DataFrame,
 
 
 def start_rollup(
-    spark: SparkSession,
-    landing_dir: str,
-    rollup_dir: str,
-    checkpoint_dir: str,
-    files_per_trigger: int = 1,
-    available_now: bool = True,
-    state_partitions: int = 1,
+    spark: SparkSession, landing_dir: str, rollup_dir: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
-    """Start maintaining per-(state, condition group) measures of all rows so far.
+    """Start measuring the listings of arriving export files, per file, state and condition group.
 
-    The state holds one row per (state, condition group) whatever the input size, and
-    rows are combined map-side before the shuffle, so one state partition suffices and
-    keeps the per-batch cost low; the number is fixed by the first run and kept in the
-    checkpoint.
+    Measures add up, so an export file may span several tasks or micro-batches. A batch that is run
+    again after a stop finds its result, or writes anew beside what the stopped attempt left, which
+    readers skip. The checkpoint lies in ``rollup_dir`` too, so that results and progress can't be
+    mixed up with those of another run.
     """
-    cleaned = clean_listings(listing_stream(spark, landing_dir, files_per_trigger))
-    rollup = cleaned.groupBy(*ROLLUP_KEYS).agg(*measure_aggs())
+    root = rollup_dir.rstrip("/")
 
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        # Version ids start with the batch id, so the newest committed snapshot is the latest batch.
-        path = f"{rollup_dir.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}-{new_version_id()}"
-        batch.write.mode("errorifexists").parquet(path)
+    def write_measures(batch: DataFrame, batch_id: int) -> None:
+        if attempt := _new_attempt(batch.sparkSession, root, batch_id):
+            clean_listings(batch).groupBy(*ROLLUP_KEYS).agg(*measure_aggs()).coalesce(1).write.parquet(attempt)
 
-    writer = (
-        rollup.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_snapshot)
-    )
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return _trigger(writer, available_now).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    listings = listing_stream(spark, landing_dir, files_per_trigger)
+    writer = listings.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(write_measures)
+    return _trigger(writer, available_now).start()
 
 
-def read_rollup(spark: SparkSession, rollup_dir: str) -> DataFrame:
-    """The newest committed rollup snapshot; empty when no batch has completed yet."""
-    path = latest_version(spark, rollup_dir)
-    if path is None:
-        empty = "us_state string, condition_group string, listings bigint, price_n bigint, price_cents bigint, units_sold bigint"
-        return spark.createDataFrame([], empty)
-    return spark.read.parquet(path)
+def read_rollup(spark: SparkSession, rollup_dir: str, last_file: str | None = None) -> DataFrame:
+    """Measures of all export files so far, or of those up to ``last_file`` by name; empty before the first batch."""
+    folders = committed_folders(spark, f"{rollup_dir.rstrip('/')}/batch=*/attempt=*")
+    measures = spark.read.schema(ROLLUP_COLUMNS).parquet(*folders) if folders else spark.createDataFrame([], ROLLUP_COLUMNS)
+    return measures if last_file is None else measures.where(F.col("export_file") <= last_file)
 
 
 def kpi_bundle(rollup: DataFrame) -> DataFrame:
-    """Listings, mean price, units sold and leading state from a rollup snapshot."""
+    """Listings, mean price, units sold and leading state from rollup measures."""
     per_state = rollup.groupBy("us_state").agg(*[F.sum(m).alias(m) for m in ("listings", "price_n", "price_cents", "units_sold")])
     return kpi_from_state_measures(per_state)
 
 
 def condition_counts(rollup: DataFrame) -> DataFrame:
-    """Listings per condition group from a rollup snapshot."""
+    """Listings per condition group from rollup measures."""
     return rollup.groupBy("condition_group").agg(F.sum("listings").cast("long").alias("listings"))
 
 
 def state_counts(rollup: DataFrame) -> DataFrame:
-    """Listings and mean valid price per state from a rollup snapshot."""
+    """Listings and mean valid price per state from rollup measures."""
     per_state = rollup.groupBy("us_state").agg(*[F.sum(m).alias(m) for m in ("listings", "price_n", "price_cents", "units_sold")])
     return finish(per_state, "us_state").select("us_state", "listings", "avg_price")

@@ -74,6 +74,23 @@ def test_hot_slice_requests(spark, skewed):
     assert totals[0] == everything and totals[3] == all_ca and totals[2] == hot_model and totals[1] == hot_ca
 
 
+def test_requests_of_one_slice_are_spread_over_tasks(spark, skewed):
+    # Made-up request log: everyone asks for the unfiltered page.
+    requests = spark.range(500).select(F.col("id").alias("request_id"), F.lit("All").alias("model"), F.lit("All").alias("state"))
+    page = sorted(map(tuple, dashboard.dashboard_dataset(skewed).collect()), key=repr)
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = [spark.conf.get(name) for name in limits]
+    spark.conf.set(limits[0], "-1"), spark.conf.set(limits[1], "false")
+    try:
+        answers = dashboard.dashboard_for_requests(requests, skewed).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in zip(limits, before, strict=True):
+            spark.conf.set(name, value)
+    assert len({r.task for r in answers}) > 3
+    assert len(answers) == 500 * len(page)
+    assert sorted((tuple(r)[1:-1] for r in answers if r.request_id == 7), key=repr) == page
+
+
 def test_aggregates_combine_before_the_shuffle(skewed):
     plan = views.vw_top_sellers(skewed, 20)._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan
