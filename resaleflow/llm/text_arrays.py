@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over the bytes of an Arrow column.
 
-Functions that run inside Spark tasks read a batch through `chunks`, which hands over a few
-megabytes of text at a time, so that their arrays stay small whatever the batch holds. Only
+Functions that run inside Spark tasks read a batch through `chunks`, which hands over about a
+megabyte of text at a time, so that their arrays stay small whatever the batch holds. Only
 a single text longer than that makes a larger chunk; no text is ever cut.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = (2 << 20) - 1
+CHUNK_BYTES = (1 << 20) - 1
 #: Word separators: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\v\f\r"
 
