@@ -18,6 +18,11 @@ def id_key(column: str = "doc_id"):
     return F.coalesce(F.col(f"`{column}`").cast("long"), F.lit(NO_ID))
 
 
+def text_key(column: str = "text"):
+    """A digest of the text, which tells rows apart that share an id or have none."""
+    return F.xxhash64(F.col(f"`{column}`"))
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """`name`, with underscores added until no column of the frame has it."""
     taken = {c.lower() for c in frame.columns}

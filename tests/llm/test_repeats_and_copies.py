@@ -44,6 +44,16 @@ def test_equal_rows_and_missing_ids_in_repeats(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_without_or_with_a_shared_id_lose_only_their_own_repeats(spark):
+    fresh = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared = fresh("s", 30)
+    data = [(1, shared), (5, f"{fresh('a', 60)} {shared}"), (5, fresh("b", 25)), (5, None), (6, fresh("c", 90)), (7, fresh("d", 90))]
+    data += [(None, f"{fresh('e', 200)} {fresh('e', 40)}"), (None, fresh("f", 30)), (None, None), (None, fresh("g", 300))]
+    got = remove_repeats(spark.createDataFrame(data, "doc_id long, text string").coalesce(1)).collect()
+    removed = {(r.doc_id, (r.text or "")[:2]): r.n_removed for r in got}
+    assert {k: n for k, n in removed.items() if n} == {(5, "a0"): 30, (None, "e0"): 40}
+
+
 def _fingerprint(text: str | None) -> int:
     lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     own = texts.words(lower)
