@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from resaleflow.llm.frames import free_name
+from resaleflow.llm.frames import free_name, text_key
 from resaleflow.llm.text_arrays import chunks, mix, word_hashes
 
 #: Share of an item's words that may be edited.
@@ -202,7 +202,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, max_edits: float = MA
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
-    """The documents without those that `find_items` finds; rows with the same doc_id, or none, go together."""
-    own = free_name(documents, "found_id")
-    found = find_items(documents, benchmark, max_edits).select(F.col("doc_id").alias(own)).distinct()
-    return documents.join(found, F.col("doc_id").eqNullSafe(F.col(own)), "left_anti")
+    """The documents without those in whose text `find_items` finds an item; the text alone decides, not the doc_id."""
+    own = free_name(documents, "found_text")
+    found = find_items(documents.select(text_key().alias("doc_id"), "text"), benchmark, max_edits)
+    return documents.join(found.select(F.col("doc_id").alias(own)).distinct(), text_key() == F.col(own), "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
 from resaleflow.llm.components import components
-from resaleflow.llm.frames import free_name, keep_written, map_columns
+from resaleflow.llm.frames import free_name, keep_written, map_columns, text_key
 from resaleflow.llm.text_arrays import TextChunk, chunks
 
 SEED = 42
@@ -113,6 +113,18 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def _grouped(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """Per document: doc_id, text_key, fingerprint and `kept`, the doc_id and text_key of the first document of its group."""
+    texts = documents.select("doc_id", text_key().alias("text_key"), "text")
+    prints = keep_written(add_fingerprints(texts, shingle), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    firsts = prints.groupBy("fingerprint").agg(F.min(place).alias("first"))
+    roots = components(close_fingerprints(prints, max_bits))
+    rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("kept"))
+    return prints.join(rooted.join(groups, "root").select("fingerprint", "kept"), "fingerprint")
+
+
 def near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """Per document: doc_id, fingerprint and component_id, the smallest doc_id of its group.
 
@@ -121,18 +133,16 @@ def near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> Da
     others. A missing doc_id is no group's id unless the group has no other. Rows that repeat
     are returned as often as they come.
     """
-    prints = keep_written(add_fingerprints(documents.select("doc_id", "text"), shingle), "fingerprints")
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = components(close_fingerprints(prints, max_bits))
-    rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(groups, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(documents, shingle, max_bits).select("doc_id", "fingerprint", F.col("kept.doc_id").alias("component_id"))
 
 
 def drop_near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near copies: of each group of `near_copies` the one with the smallest doc_id stays.
 
-    Rows that share a doc_id stay or go together, as do rows without one.
+    A document without doc_id stays only if its group has none with one. Among different texts with
+    the same doc_id, or none, a digest of the text decides. Equal rows are one document.
     """
-    gone = near_copies(documents, shingle, max_bits).where("not (doc_id <=> component_id)").select(F.col("doc_id").alias(own := free_name(documents, "gone"))).distinct()
-    return documents.join(gone, F.col("doc_id").eqNullSafe(F.col(own)), "left_anti")
+    own, own_text = free_name(documents, "gone"), free_name(documents, "gone_text")
+    copies = _grouped(documents, shingle, max_bits).where("not (doc_id <=> kept.doc_id and text_key = kept.text_key)")
+    gone = copies.select(F.col("doc_id").alias(own), F.col("text_key").alias(own_text)).distinct()
+    return documents.join(gone, F.col("doc_id").eqNullSafe(F.col(own)) & (text_key() == F.col(own_text)), "left_anti")

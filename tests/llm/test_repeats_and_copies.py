@@ -75,6 +75,13 @@ def test_groups_all_fingerprints_within_two_bits(spark):
     assert near_copies(texts.frame(spark, [])).count() == 0
 
 
+def test_only_the_copy_goes_among_rows_without_or_with_a_shared_id(spark):
+    fresh = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    data = [(1, fresh("a")), (None, fresh("a")), (None, fresh("b")), (None, None), (2, fresh("c")), (3, fresh("c")), (3, fresh("d"))]
+    left = drop_near_copies(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in left} == {data[i] for i in (0, 2, 3, 4, 6)} and len(left) == 5
+
+
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(5, 1000 + i) for i in range(50)] + [(7, 7), (9, 8), (8, 9)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

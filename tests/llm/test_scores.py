@@ -104,6 +104,13 @@ def test_finds_edited_benchmark_items(spark):
     assert left >= {None, 5000, *clean} and find_items(documents, bench.limit(0)).count() == 0
 
 
+def test_only_the_contaminated_text_goes_among_rows_without_or_with_a_shared_id(spark):
+    item, clean = (" ".join(f"{name}{i}" for i in range(20)) for name in "ab")
+    documents = spark.createDataFrame([(None, item), (None, clean), (None, None), (1, item), (1, clean)], "doc_id long, text string")
+    left = drop_contaminated(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in left} == {(None, clean), (None, None), (1, clean)}
+
+
 def test_edit_distance_of_words():
     a, b = np.array([[1, 2, 3, 4], [1, 2, 3, 4]], np.uint64), np.array([[1, 2, 3, 4], [2, 3, 4, 9]], np.uint64)
     assert edit_distances(a, b).tolist() == [0, 2]
