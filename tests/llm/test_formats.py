@@ -89,3 +89,21 @@ def test_licences_in_other_spellings_and_with_other_conditions(spark):
     docs += [(50, full["MIT"] + " No sale."), (51, "a\nreleased under the MIT Licence\nb"), (52, None), (53, ""), (54, "License to play")]
     got = {(r.doc_id, r.license, r.whole, r.n_lines) for r in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string"), known).collect()}
     assert got == {(i, name, True, 0) for i, name in enumerate(full)} | {(51, "MIT", False, 1)}
+
+
+def test_licence_files_in_their_published_form(spark):
+    full = {r.license: r.text for r in known_licenses(spark).where(F.length("text") > 300).orderBy(F.length("text")).collect()}
+    bsd = full["BSD-3-Clause"].replace("the copyright holder nor", "Some Project nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    files = {
+        "MIT": "MIT License\n\nCopyright (c) 2024 Someone\n\n" + full["MIT"],
+        "ISC": "ISC License (ISC)\n\nCopyright 2024 Someone <a@example.org>\n\n" + full["ISC"],
+        "BSD-2-Clause": "Copyright (c) 2024, Someone\nAll rights reserved.\n\n" + full["BSD-2-Clause"],
+        "BSD-3-Clause": 'BSD 3-Clause "New" or "Revised" License\n\nCopyright (c) 2024, Someone\nAll rights reserved.\n\n' + bsd,
+        "Apache-2.0": full["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2024 Someone"),
+        "GPL-2.0": full["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"),
+        **{name: full[name] for name in ("GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")},
+    }
+    docs = [*files.items(), ("other", files["MIT"] + "\nNo sale."), ("named", "a\nMIT License\nb")]
+    got = scan_licenses(spark.createDataFrame(docs, "doc_id string, text string"), known_licenses(spark)).collect()
+    assert {(r.doc_id, r.license) for r in got if r.whole} == {(name, name) for name in files}
+    assert {(r.doc_id, r.license) for r in got if not r.whole} == {("other", "MIT"), ("named", "MIT")}
