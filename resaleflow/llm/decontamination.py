@@ -1,14 +1,12 @@
 """Finds passages of documents that nearly equal an item of a benchmark.
 
-Similar means few inserted, deleted or replaced words. A random walk along a word sequence, which
-at each step repeats the current word or moves on, by a coin that depends on word and step,
-turns such edits into few differing places (the CGK embedding). So the walks of a document's
-window and of an item, both as long as the item, often agree in some sampled places.
-Windows that agree with an item in all places of any of several samples are verified by
-their exact edit distance.
+Similar means few inserted, deleted or replaced words. Whatever is edited, most of an item's words
+remain, and so do some of any choice of its words that is larger than the number of edits. So the
+rarest words of each item are indexed, and a document's window, as long as the item, meets the
+items of which it has enough of these. Such pairs are verified by their exact edit distance.
 
 Before that, windows are dropped that have too few words, or too few rare words, in common with
-the items of their length to be within that distance at all; this loses nothing.
+all items of their length together. Neither step loses a passage, however long the item is.
 """
 
 from __future__ import annotations
@@ -20,16 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from resaleflow.llm.frames import free_name, text_key
-from resaleflow.llm.text_arrays import chunks, mix, word_hashes
+from resaleflow.llm.text_arrays import chunks, word_hashes
 
 #: Share of an item's words that may be edited.
 MAX_EDITS = 0.2
-#: Walks, and sampled places of each: at MAX_EDITS about 95% of the passages are found, with fewer edits nearly all.
-WALKS, PLACES = 24, 3
 #: That many of an item's rare words must occur in a window: of any so many more than may be edited, at least these remain.
 RARE_WORDS = 6
 #: A benchmark is broadcast in blocks of about that many words.
 BLOCK_WORDS = 200_000
+#: Windows are compared with items in parts that share about that many rare words with them.
+PAIRED_WORDS = 1_000_000
 _FOUND = "doc_id long, item_id long, first_word long, n_words long, n_edits long"
 _U64 = np.uint64
 
@@ -38,25 +36,8 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
 
 
-def walk_keys(words: np.ndarray, walk: int) -> np.ndarray:
-    """One key per row of word hashes: what walk number `walk` meets at its sampled places."""
-    rows, n = words.shape
-    places = np.sort(np.random.default_rng([walk, n]).choice(2 * n, PLACES, replace=False)).tolist()
-    words = np.column_stack([words, np.zeros(rows, _U64)]).ravel()
-    at, key, last = np.arange(rows) * (n + 1), np.full(rows, walk, _U64), np.arange(1, rows + 1) * (n + 1) - 1
-    coins = words + _U64(walk + 1)
-    for step in range(places[-1] + 1):
-        if step in places:
-            key = mix(key ^ words[at])
-        if step % 64 == 0:
-            coins = mix(coins)  # each word's coins for the next 64 steps
-        at += (coins[at] >> _U64(step % 64) & _U64(1)).astype(np.int64)
-        np.minimum(at, last, out=at)
-    return key
-
-
 def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Word insertions, deletions and replacements between the rows of two equally wide arrays."""
+    """Word insertions, deletions and replacements between the rows of two equally wide arrays; zeros that fill up `b` are no words."""
     n = a.shape[1]
     places = np.arange(n + 1, dtype=np.int32)
     row = np.tile(places, (len(a), 1))
@@ -65,11 +46,11 @@ def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         new[:, 0] = i + 1
         new[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (a[:, i : i + 1] != b))
         row = np.minimum.accumulate(new - places, axis=1) + places
-    return row[:, -1]
+    return row[np.arange(len(b)), np.count_nonzero(b, axis=1)]
 
 
 class _Items:
-    """Benchmark items by length, with the keys of their walks and the words they use."""
+    """Benchmark items by length, with the words they use and the rare ones among them."""
 
     def __init__(self, items: list[tuple[int | None, str]], max_edits: float):
         sizes: dict[int, int] = {}
@@ -84,26 +65,27 @@ class _Items:
         self.lengths = sorted(by_length)
         self.ids = [[i for i, _ in by_length[n].values()] for n in self.lengths]
         self.words = [np.array([w for _, w in by_length[n].values()]) for n in self.lengths]
-        self.keys = []
-        for words in self.words:
-            keys = [walk_keys(words, walk) for walk in range(WALKS)]
-            self.keys.append([(k[o := np.argsort(k)], o) for k in keys])
         self.used = np.unique(np.concatenate([w.ravel() for w in self.words])) if self.words else np.zeros(0, _U64)
         self.in_length = np.array([np.isin(self.used, w) for w in self.words]).reshape(len(self.words), -1)
         # Any choice of words would do; long ones that few items have are the most telling.
         found, times = np.unique(np.concatenate([w.ravel() for w in self.words]) if self.words else self.used, return_counts=True)
         common = dict(zip(found.tolist(), times.tolist(), strict=True))
         self.most = [int(max_edits * n + 1e-9) for n in self.lengths]
-        self.rare_in_length = np.zeros_like(self.in_length)
+        self.rare_in_length, self.rare = np.zeros_like(self.in_length), []
         for k, words in enumerate(self.words):
             rare = [sorted(w.tolist(), key=lambda x: (common[x] - sizes[x], x))[: self.most[k] + RARE_WORDS] for w in words]
-            self.rare_in_length[k] = np.isin(self.used, np.array([x for r in rare for x in r], _U64))
+            flat = np.array(rare, _U64).ravel()
+            self.rare_in_length[k] = np.isin(self.used, flat)
+            self.rare.append((flat[order := np.argsort(flat)], order))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.used >> _U64(44)] = True
 
 
-def _windows(items: _Items, words: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each item length the first words of the windows that could be close enough to an item."""
+def _windows(items: _Items, words: np.ndarray, begin: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each item length the first words of the windows that could be close enough to an item.
+
+    `begin` and `last` tell for each word where its text begins and ends.
+    """
     near = np.flatnonzero(items.maybe[words >> _U64(44)])
     rank = np.minimum(np.searchsorted(items.used, words[near]), len(items.used) - 1)
     hit = items.used[rank] == words[near]
@@ -124,26 +106,31 @@ def _windows(items: _Items, words: np.ndarray, last: np.ndarray) -> Iterator[tup
             continue
         begins, ends = np.maximum(final[close] - n + 1, 0), first[close] + 1
         starts = np.unique(np.repeat(begins - np.cumsum(ends - begins) + (ends - begins), ends - begins) + np.arange((ends - begins).sum()))
-        starts = starts[starts + n <= last[np.minimum(starts, len(last) - 1)]]
+        starts = starts[starts + n <= last[starts]]
         starts = enough(items.in_length[k][rank], starts, n, n - items.most[k])
         if len(starts):
             yield k, starts
 
 
-def _verified(items: _Items, k: int, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows, items of length number k and their edit distances, for pairs that meet in a sample and are close enough."""
-    n_items, tried = len(items.ids[k]), []
-    for walk, (keys, order) in enumerate(items.keys[k]):
-        found = walk_keys(windows, walk)
-        low = np.searchsorted(keys, found)
-        sizes = np.searchsorted(keys, found, "right") - low
-        item = order[np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-        tried.append(np.repeat(np.arange(len(found)), sizes) * n_items + item)
-    pairs = np.unique(np.concatenate(tried))
-    edits = [edit_distances(windows[p // n_items], items.words[k][p % n_items]) for p in np.array_split(pairs, len(pairs) // 20_000 + 1)]
-    edits = np.concatenate(edits)
-    close = edits <= items.most[k]
-    return pairs[close] // n_items, pairs[close] % n_items, edits[close]
+def _verified(items: _Items, k: int, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Windows, items of length number k and their edit distances, for all pairs that are close enough."""
+    n_items, n = items.words[k].shape
+    rare, places = items.rare[k]
+    width, least = len(rare) // n_items, min(RARE_WORDS, n - items.most[k])
+    low = np.searchsorted(rare, windows)
+    sizes = np.searchsorted(rare, windows, "right") - low
+    total = np.cumsum(sizes.sum(axis=1))
+    for part in np.split(np.arange(len(windows)), np.flatnonzero(np.diff(total // PAIRED_WORDS)) + 1):
+        count, at = sizes[part].ravel(), low[part].ravel()
+        hits = places[np.repeat(at - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        met = np.unique(np.repeat(np.repeat(part, n), count) * (n_items * width) + hits)
+        pairs, times = np.unique(met // width, return_counts=True)
+        pairs = pairs[times >= least]
+        for some in np.array_split(pairs, len(pairs) * n // 1_000_000 + 1):
+            window, item = some // n_items, some % n_items
+            edits = edit_distances(items.words[k][item], windows[window])
+            close = edits <= items.most[k]
+            yield window[close], item[close], edits[close]
 
 
 def _find(shared):
@@ -152,20 +139,22 @@ def _find(shared):
         for chunk in chunks(batch.column("text")):
             chunk.data = _lower(chunk.data)
             words, text = word_hashes(chunk), chunk.text_of_word()
-            for k, starts in _windows(items, words, chunk.word_at[1:][text]):
-                own = text[starts]
-                found = words[starts[:, None] + np.arange(items.lengths[k])], own + chunk.rows.start, starts - chunk.word_at[own]
-                waiting.setdefault(k, []).append(found)
-        best: dict[tuple[int, int, int], tuple[int, int]] = {}
+            begin, last = chunk.word_at[:-1][text], chunk.word_at[1:][text]
+            for k, starts in _windows(items, words, begin, last):
+                own, at = text[starts], starts[:, None] + np.arange(items.lengths[k])
+                found = np.where(at < last[starts, None], words[np.minimum(at, len(words) - 1)], _U64(0))
+                waiting.setdefault(k, []).append((found, own + chunk.rows.start, starts - chunk.word_at[own]))
+        best: dict[tuple[int, int, int], tuple[int, int, int]] = {}
         for k, parts in waiting.items():
             windows, rows, starts = (np.concatenate(x) for x in zip(*parts, strict=True))
-            for part in range(0, len(windows), 50_000):
-                window, item, edits = _verified(items, k, windows[part : part + 50_000])
-                for w, i, e in zip((window + part).tolist(), item.tolist(), edits.tolist(), strict=True):
-                    key = (int(rows[w]), k, i)
-                    best[key] = min(best.get(key, (e, int(starts[w]))), (e, int(starts[w])))
+            sizes = np.count_nonzero(windows, axis=1)
+            for part in range(0, len(windows), 20_000):
+                for window, item, edits in _verified(items, k, windows[part : part + 20_000]):
+                    for w, i, e in zip((window + part).tolist(), item.tolist(), edits.tolist(), strict=True):
+                        key, passage = (int(rows[w]), k, i), (e, int(starts[w]), int(sizes[w]))
+                        best[key] = min(best.get(key, passage), passage)
         ids = batch.column("doc_id").to_pylist()
-        return [(ids[row], items.ids[k][i], start, items.lengths[k], e) for (row, k, i), (e, start) in best.items()]
+        return [(ids[row], items.ids[k][i], start, size, e) for (row, k, i), (e, start, size) in best.items()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +168,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, max_edits: float = MA
     """Passages of `documents` (doc_id, text) close to an item of `benchmark` (item_id, text).
 
     Words are runs of characters other than ASCII white space, compared without regard to the case
-    of A to Z. A passage has as many words as the item and differs by at most `max_edits` of them.
+    of A to Z. A passage has as many words as the item and is at most `max_edits` of the item's words away from it.
     Per document and item the closest passage is returned: doc_id, item_id, first_word (from 0),
     n_words, n_edits. Items and texts that are null or have no word match nothing; equal items are
     all returned; documents that repeat are returned as often as they come.

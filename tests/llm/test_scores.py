@@ -104,6 +104,21 @@ def test_finds_edited_benchmark_items(spark):
     assert left >= {None, 5000, *clean} and find_items(documents, bench.limit(0)).count() == 0
 
 
+def test_finds_all_edited_passages_of_long_items(spark):
+    rng = random.Random(4)
+    draw = lambda n: ["".join(rng.choices("abcdefghij", k=rng.randint(2, 7))) for _ in range(n)]
+    items = {i: draw((60, 100, 200, 400)[i % 4]) for i in range(60)}
+    docs = []
+    for i, words in items.items():
+        edited = list(words)
+        for at in rng.sample(range(len(words)), len(words) // 5):
+            edited[at] = "new"
+        docs.append((i, " ".join(draw(30) + edited + draw(30))))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in items]
+
+
 def test_only_the_contaminated_text_goes_among_rows_without_or_with_a_shared_id(spark):
     item, clean = (" ".join(f"{name}{i}" for i in range(20)) for name in "ab")
     documents = spark.createDataFrame([(None, item), (None, clean), (None, None), (1, item), (1, clean)], "doc_id long, text string")
