@@ -84,7 +84,8 @@ class _Items:
 def _windows(items: _Items, words: np.ndarray, begin: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For each item length the first words of the windows that could be close enough to an item.
 
-    `begin` and `last` tell for each word where its text begins and ends.
+    `begin` and `last` tell for each word where its text begins and ends. A text that is shorter
+    than an item by no more words than may be edited is a window as a whole.
     """
     near = np.flatnonzero(items.maybe[words >> _U64(44)])
     rank = np.minimum(np.searchsorted(items.used, words[near]), len(items.used) - 1)
@@ -106,7 +107,7 @@ def _windows(items: _Items, words: np.ndarray, begin: np.ndarray, last: np.ndarr
             continue
         begins, ends = np.maximum(final[close] - n + 1, 0), first[close] + 1
         starts = np.unique(np.repeat(begins - np.cumsum(ends - begins) + (ends - begins), ends - begins) + np.arange((ends - begins).sum()))
-        starts = starts[starts + n <= last[starts]]
+        starts = starts[starts + n - np.where(starts == begin[starts], items.most[k], 0) <= last[starts]]
         starts = enough(items.in_length[k][rank], starts, n, n - items.most[k])
         if len(starts):
             yield k, starts
@@ -168,7 +169,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, max_edits: float = MA
     """Passages of `documents` (doc_id, text) close to an item of `benchmark` (item_id, text).
 
     Words are runs of characters other than ASCII white space, compared without regard to the case
-    of A to Z. A passage has as many words as the item and is at most `max_edits` of the item's words away from it.
+    of A to Z. A passage has as many words as the item, or is an entire text that is slightly
+    shorter, and is at most `max_edits` of the item's words away from it.
     Per document and item the closest passage is returned: doc_id, item_id, first_word (from 0),
     n_words, n_edits. Items and texts that are null or have no word match nothing; equal items are
     all returned; documents that repeat are returned as often as they come.

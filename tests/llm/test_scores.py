@@ -119,6 +119,14 @@ def test_finds_all_edited_passages_of_long_items(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in items]
 
 
+def test_texts_slightly_shorter_than_an_item(spark):
+    item = [f"w{i}" for i in range(20)]
+    texts = [item[:7] + item[8:], item[4:], item[5:], item[:16], ["x", *item[3:]], item[:10]]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    found = find_items(documents, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.n_edits) for r in found} == {(0, 0, 19, 1), (1, 0, 16, 4), (3, 0, 16, 4), (4, 0, 18, 3)}
+
+
 def test_only_the_contaminated_text_goes_among_rows_without_or_with_a_shared_id(spark):
     item, clean = (" ".join(f"{name}{i}" for i in range(20)) for name in "ab")
     documents = spark.createDataFrame([(None, item), (None, clean), (None, None), (1, item), (1, clean)], "doc_id long, text string")
