@@ -105,8 +105,8 @@ def _seeds(min_words: int, common: np.ndarray):
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come by anchor, then by place. Only what one anchor's windows looked like is remembered."""
-    open_anchor, seen = None, np.zeros(0, _U64)
+    """Rows come by anchor, then by place. Only one anchor's windows, and where each stood first, are remembered."""
+    open_anchor, seen, seen_at = None, np.zeros(0, _U64), np.zeros(0, _U64)
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -121,12 +121,15 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.repeat(_places(ids, parts, starts) - (np.cumsum(n) - n).astype(_U64), n) + np.arange(len(keys)).astype(_U64)
         found = _found_before(keys, places)
         if anchors[0] == open_anchor and len(seen):
-            found |= np.isin(keys, seen)
+            at = np.minimum(np.searchsorted(seen, keys), len(seen) - 1)
+            found = np.where(seen[at] == keys, seen_at[at] != places, found)
         filled = np.flatnonzero(n)
         bits = done.astype(np.int64)
         bits[filled] |= _bits(found, (np.cumsum(n) - n)[filled], n[filled])
-        last = np.unique(keys[np.repeat(anchors == anchors[-1], n)])
-        seen = np.union1d(seen, last) if anchors[-1] == open_anchor else last
+        last = np.repeat(anchors == anchors[-1], n)
+        known = (seen, seen_at) if anchors[-1] == open_anchor else (seen[:0], seen_at[:0])
+        seen, first = np.unique(np.concatenate([known[0], keys[last]]), return_index=True)
+        seen_at = np.concatenate([known[1], places[last]])[first]
         open_anchor = anchors[-1]
         hit = bits != 0
         yield pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(parts[hit]), pa.array(starts[hit].astype(np.int64) << RUN | bits[hit])], ["id", "part", "run"])

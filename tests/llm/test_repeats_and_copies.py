@@ -54,6 +54,19 @@ def test_rows_without_or_with_a_shared_id_lose_only_their_own_repeats(spark):
     assert {k: n for k, n in removed.items() if n} == {(5, "a0"): 30, (None, "e0"): 40}
 
 
+def test_repeated_rows_keep_their_words_across_batches(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    frame = spark.createDataFrame([(1, text)] * 3 + [(2, text)], "doc_id long, text string").repartition(4)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1")
+    try:
+        got = sorted((r.doc_id, r.n_removed) for r in remove_repeats(frame).collect())
+    finally:
+        spark.conf.set(size, before)
+    assert got == [(1, 0)] * 3 + [(2, 50)]
+
+
 def _fingerprint(text: str | None) -> int:
     lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     own = texts.words(lower)
