@@ -19,7 +19,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def vocabulary() -> dict[bytes, int]:
+def vocabulary() -> packing.Vocabulary:
     return packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 

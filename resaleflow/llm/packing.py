@@ -37,34 +37,43 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
 
 
-def read_vocabulary(path: str) -> dict[bytes, int]:
-    """The byte strings and ids of a byte-level BPE file (`tokenizer.json` form), without special tokens."""
+class Vocabulary(dict[bytes, int]):
+    """Ids of byte strings; `special` has the ids of strings that are one token wherever a text has them."""
+
+    def __init__(self, ids: dict[bytes, int], special: dict[str, int]):
+        super().__init__(ids)
+        self.special = special
+
+
+def read_vocabulary(path: str) -> Vocabulary:
+    """The byte strings, special tokens and ids of a byte-level BPE file (`tokenizer.json` form)."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    byte_of, special = _byte_of_char(), {t["content"] for t in content.get("added_tokens", [])}
-    return {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    byte_of, special = _byte_of_char(), {t["content"]: t["id"] for t in content.get("added_tokens", [])}
+    ids = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    return Vocabulary(ids, special)
 
 
 @lru_cache(maxsize=1)
-def _encoding(items: tuple) -> tiktoken.Encoding:
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=dict(items), special_tokens={})
+def _encoding(items: tuple, special: tuple) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=dict(items), special_tokens=dict(special))
 
 
-def tokenized_pieces(documents: DataFrame, vocabulary: dict[bytes, int], capacity: int = 2048, separator: int = 0) -> DataFrame:
+def tokenized_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, separator: int = 0) -> DataFrame:
     """Tokenizes whole texts, ends each with the id `separator`, and cuts those over `capacity`.
 
     Per piece: doc_id, piece, start, length and ids_crc32 (of the ids as unsigned little-endian
     32-bit integers). Of a text that is cut, the first piece is the one that may be shorter. A null
     text is empty, and so has the separator alone.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary.items()))
+    shared = documents.sparkSession.sparkContext.broadcast((tuple(vocabulary.items()), tuple(vocabulary.special.items())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, end = _encoding(shared.value), np.array([separator], "<u4")
+        encoding, end = _encoding(*shared.value), np.array([separator], "<u4")
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4", copy=False), end)
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4", copy=False), end)
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row), pieces.append(k), starts.append(a), lengths.append(b - a), sums.append(zlib.crc32(ids[a:b]))
@@ -236,7 +245,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return ranked.mapInArrow(run, schema)
 
 
-def pack_documents(documents: DataFrame, vocabulary: dict[bytes, int], capacity: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
     """Tokenizes all documents and packs them into sequences of at most `capacity` tokens.
 
     Per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset; see

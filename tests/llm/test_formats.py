@@ -20,7 +20,6 @@ from tests.llm import texts
 
 def test_packed_pieces_hold_the_tokenizer_ids_without_gaps(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], corpus_jobs.VOCABULARY_FILE))
-    tokenizer.encode_special_tokens = True
     data = [*texts.rows(), (900, "it's 12 <|endoftext|>\r\n  don't　  x", *[None] * 5)]
     rows = pack_documents(texts.frame(spark, data), corpus_jobs.vocabulary(), 256).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
