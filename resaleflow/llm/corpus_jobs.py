@@ -10,9 +10,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from resaleflow.llm import decontamination, languages, licenses, packing, piece_counts, quality_classifier, quality_votes, simhash, substrings
+from resaleflow.llm import bpe, decontamination, languages, licenses, packing, piece_counts, quality_classifier, quality_votes, simhash, substrings
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+WORD_VOCABULARY_FILE = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +86,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents")
     scored = quality_classifier.score_quality(documents.select("doc_id", "text"), quality_model(documents, table(spark, data_dir, "labels")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of each document, and digests of its token ids and of the text decoded from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY_FILE)
+    read = bpe.decode_ids(bpe.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), path), path)
+    return read.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -31,7 +31,7 @@ CLASSES, MOST_SLOTS = 64, 4
 SALTS = 128
 
 
-def _byte_of_char() -> dict[str, int]:
+def byte_of_char() -> dict[str, int]:
     """Vocabulary files write printable bytes as themselves and the others as characters from 256 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
@@ -49,7 +49,7 @@ def read_vocabulary(path: str) -> Vocabulary:
     """The byte strings, special tokens and ids of a byte-level BPE file (`tokenizer.json` form)."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    byte_of, special = _byte_of_char(), {t["content"]: t["id"] for t in content.get("added_tokens", [])}
+    byte_of, special = byte_of_char(), {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     ids = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
     return Vocabulary(ids, special)
 
