@@ -12,7 +12,8 @@ import json
 import re
 import sys
 import unicodedata
-from itertools import chain, groupby
+from array import array
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,14 @@ from resaleflow.llm.frames import map_columns
 from resaleflow.llm.packing import byte_of_char
 
 #: A Python worker remembers the ids of that many words, none of them longer than so many letters.
-REMEMBERED_WORDS, REMEMBERED_LETTERS = 300_000, 64
-_NO_PAIR = 1 << 62
+REMEMBERED_WORDS, REMEMBERED_LETTERS = 700_000, 64
+#: A node of the segment tree has the least of that many below it.
+FAN_OUT = 16
+_NO_PAIR = 1 << 50
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class PairMerger:
@@ -38,46 +45,37 @@ class PairMerger:
         self.inner = {b: ids[c] for c, b in byte_of.items()}
         self.last = {b: ids[c + suffix] for c, b in byte_of.items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(pairs)}
+        self.merged = [c for *_, c in pairs]
 
     def encode(self, word: bytes) -> list[int]:
         """The ids of a word that isn't empty."""
-        symbols = [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
-        n, merges = len(symbols), self.merges
-        if n == 1:
-            return symbols
-        size = 1 << (n - 2).bit_length()
-        # A leaf is rank * n + place, so that the least of all is the leftmost pair of lowest rank.
-        none = (_NO_PAIR, 0)
-        tree = [_NO_PAIR] * (2 * size)
-        tree[size : size + n - 1] = [r * n + i if (r := merges.get(p, none)[0]) < _NO_PAIR else r for i, p in enumerate(zip(symbols, symbols[1:]))]
-        for k in range(size - 1, 0, -1):
-            tree[k] = min(tree[2 * k], tree[2 * k + 1])
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-        def update(place: int, value: int) -> None:
-            k = place + size
-            tree[k] = value
-            while k > 1:
-                least = min(tree[k], tree[k ^ 1])
-                k >>= 1
-                if tree[k] == least:
-                    return
-                tree[k] = least
-
-        while (least := tree[1]) < _NO_PAIR:
-            place = least % n
-            gone = after[place]
-            symbols[place], symbols[gone] = merges[symbols[place], symbols[gone]][1], -1
-            after[place] = then = after[gone]
-            if gone < n - 1:
-                update(gone, _NO_PAIR)
-            if then < n:
-                before[then] = place
-            for left, right in ((before[place], place), (place, then)):
-                if left >= 0:
-                    rank = merges.get((symbols[left], symbols[right]), none)[0] if right < n else _NO_PAIR
-                    update(left, rank * n + left if rank < _NO_PAIR else rank)
+        symbols, n, ranks = [self.inner[b] for b in word], len(word), self.ranks
+        symbols[-1] = self.last[word[-1]]
+        # A leaf is rank * n + place of a pair, so that the least of all is the leftmost pair of lowest rank.
+        leaves = [ranks.get(pair, _NO_PAIR) * n + i for i, pair in enumerate(zip(symbols, symbols[1:]))]
+        # Place n stands for what is beyond either end; nothing can be merged with it.
+        symbols.append(-1)
+        leaves += [_NO_PAIR, _NO_PAIR]
+        levels = [leaves]
+        while len(levels[-1]) > FAN_OUT:
+            levels.append([min(levels[-1][i : i + FAN_OUT]) for i in range(0, len(levels[-1]), FAN_OUT)])
+        after, before = list(range(1, n + 1)), [n, *range(n)]
+        while (least := min(levels[-1])) < _NO_PAIR:
+            rank, place = divmod(least, n)
+            gone, left = after[place], before[place]
+            after[place] = right = after[gone]
+            before[right] = place
+            symbols[place], symbols[gone] = self.merged[rank], -1
+            leaves[gone] = _NO_PAIR
+            leaves[place] = ranks.get((symbols[place], symbols[right]), _NO_PAIR) * n + place
+            leaves[left] = ranks.get((symbols[left], symbols[place]), _NO_PAIR) * n + left
+            changed = {left, place, gone} if len(levels) > 1 else ()
+            for below, above in zip(levels, levels[1:]):
+                changed = {i // FAN_OUT for i in changed}
+                for i in changed:
+                    above[i] = min(below[i * FAN_OUT : (i + 1) * FAN_OUT])
         return [s for s in symbols if s >= 0]
 
 
@@ -91,40 +89,40 @@ def _unsettled() -> str:
     return f"[\x1c-\x1f{''.join(ranges)}]"
 
 
-class Encoder(dict[str, list[int]]):
-    """The ids of words between white space, worked out when they are first asked for, and of whole texts."""
+class Encoder(dict[str, bytes]):
+    """The ids of words between white space, as 32-bit numbers, worked out when they are first asked for; and of whole texts."""
 
     def __init__(self, file: str):
         content = json.loads(file)
         self.merger, self.library = PairMerger(content), Tokenizer.from_str(file)
-        self.special = {t["content"]: [t["id"]] for t in content["added_tokens"]}
+        self.special = {t["content"]: _packed([t["id"]]) for t in content["added_tokens"]}
         self.special_in = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.parts_in = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.unsettled = re.compile(_unsettled())
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         parts = self.parts_in.findall(word)
-        ids = self.merger.encode(word.encode()) if parts == [word] else [i for part in parts for i in self[part]]
+        ids = _packed(self.merger.encode(word.encode())) if parts == [word] else b"".join(map(self.__getitem__, parts))
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         if len(word) <= REMEMBERED_LETTERS:
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
         if self.special_in.search(text):
             ids, at = [], 0
             for found in self.special_in.finditer(text):
-                ids += self.encode(text[at : found.start()]) + self.special[found[0]]
+                ids += self.encode(text[at : found.start()]), self.special[found[0]]
                 at = found.end()
-            return ids + self.encode(text[at:])
+            return b"".join([*ids, self.encode(text[at:])])
         if self.unsettled.search("".join(set(text))):
             text = self.library.normalizer.normalize_str(text)
             parts = self.library.pre_tokenizer.pre_tokenize_str(text)
-            return [i for _, (a, b) in parts for i in self.merger.encode(text[a:b].encode())]
+            return b"".join(_packed(self.merger.encode(text[a:b].encode())) for _, (a, b) in parts)
         # lower() alone has another sigma for word ends.
         words = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split()
-        return list(chain.from_iterable(map(self.__getitem__, words)))
+        return b"".join(map(self.__getitem__, words))
 
 
 _encoders: dict[int, Encoder] = {}
@@ -151,9 +149,9 @@ def encode_texts(documents: DataFrame, path: str) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> dict:
         encoder = _encoder(shared.value)
-        ids = [np.array(encoder.encode(text.as_py() or ""), np.int32) for text in batch.column("text")]
-        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return {"ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))}
+        ids = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
+        offsets = np.cumsum([0, *map(len, ids)]) // 4
+        return {"ids": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))}
 
     return map_columns(documents, "ids array<int>", run)
 

@@ -48,11 +48,11 @@ def test_merges_go_by_rank_then_from_the_left():
         merger = PairMerger(json.load(file))
     rng = random.Random(12)
     for _ in range(3000):
-        word = "".join(rng.choices("ainthere", k=rng.randint(1, 30))).encode()
+        word = "".join(rng.choices("ainthere", k=rng.choice([1, 2, 9, 30, 300]))).encode()
         ids = [merger.inner[b] for b in word[:-1]] + [merger.last[word[-1]]]
-        while pairs := [(merger.merges[p][0], i) for i, p in enumerate(zip(ids, ids[1:])) if p in merger.merges]:
-            i = min(pairs)[1]
-            ids[i : i + 2] = [merger.merges[ids[i], ids[i + 1]][1]]
+        while pairs := [(merger.ranks[p], i) for i, p in enumerate(zip(ids, ids[1:])) if p in merger.ranks]:
+            rank, i = min(pairs)
+            ids[i : i + 2] = [merger.merged[rank]]
         assert merger.encode(word) == ids
     assert len(merger.encode(b"in" * 300_000)) == 300_000
 
