@@ -12,6 +12,7 @@ planned for their length, each by its rank among the pieces of that length.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from resaleflow.llm.frames import keep_written
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that is too long for that pattern to go back in.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 CLASSES, MOST_SLOTS = 64, 4
 #: Pieces of one length are ranked in that many groups, which no single task has to hold together.
 SALTS = 128
@@ -59,6 +62,16 @@ def _encoding(items: tuple, special: tuple) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=dict(items), special_tokens=dict(special))
 
 
+def _at_long_space(text: str, special: tuple[str, ...]) -> Iterator[str]:
+    """The text, cut before the last character of long white space, where `SPLIT` would cut it too."""
+    start = 0
+    for space in LONG_SPACE.finditer(text):
+        if space.end() < len(text) and not text.startswith(special, space.end()):
+            yield text[start : space.end() - 1]
+            start = space.end() - 1
+    yield text[start:]
+
+
 def tokenized_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, separator: int = 0) -> DataFrame:
     """Tokenizes whole texts, ends each with the id `separator`, and cuts those over `capacity`.
 
@@ -69,11 +82,12 @@ def tokenized_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int
     shared = documents.sparkSession.sparkContext.broadcast((tuple(vocabulary.items()), tuple(vocabulary.special.items())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, end = _encoding(*shared.value), np.array([separator], "<u4")
+        encoding, end, special = _encoding(*shared.value), np.array([separator], "<u4"), tuple(s for s, _ in shared.value[1])
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4", copy=False), end)
+                parts = _at_long_space(text.as_py() or "", special)
+                ids = np.concatenate([*(encoding.encode_to_numpy(part, allowed_special="all").astype("<u4", copy=False) for part in parts), end])
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row), pieces.append(k), starts.append(a), lengths.append(b - a), sums.append(zlib.crc32(ids[a:b]))

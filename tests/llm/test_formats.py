@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from resaleflow.llm import corpus_jobs
 from resaleflow.llm.chat_format import format_conversations, formatting_digest, read_conversations
 from resaleflow.llm.licenses import known_licenses, scan_licenses
-from resaleflow.llm.packing import least_squares, pack_documents, plan_sequences
+from resaleflow.llm.packing import least_squares, pack_documents, plan_sequences, tokenized_pieces
 from resaleflow.llm.piece_counts import count_pieces
 from tests.llm import texts
 
@@ -38,6 +38,16 @@ def test_packed_pieces_hold_the_tokenizer_ids_without_gaps(spark):
     assert pack_documents(texts.frame(spark, []), corpus_jobs.vocabulary()).count() == 0
 
 
+def test_long_white_space_has_the_tokenizer_ids(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], corpus_jobs.VOCABULARY_FILE))
+    spaces = [" " * 2_000_000, "\n" * 2_000_000, " \n\t\r" * 500_000]
+    data = [*(f"a{s}b" for s in spaces), *(s[:20_000] + after for s in spaces for after in ("", "<|endoftext|>x", ".", "　", "　é")), f"{' ' * 20_000}1{' ' * 9_999}1"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(data)], "doc_id long, text string")
+    got = {r.doc_id: r.ids_crc32 for r in tokenized_pieces(frame, corpus_jobs.vocabulary(), 1 << 30).collect()}
+    ids = [np.array(tokenizer.encode(t, add_special_tokens=False).ids + [0], "<u4") for t in data]
+    assert got == {i: zlib.crc32(x.tobytes()) for i, x in enumerate(ids)}
+
+
 def test_plans_use_every_length_and_few_sequences():
     rng = np.random.default_rng(5)
     for scale in (1, 400):
