@@ -57,19 +57,20 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(ids, special)
 
 
-@lru_cache(maxsize=1)
-def _encoding(items: tuple, special: tuple) -> tiktoken.Encoding:
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=dict(items), special_tokens=dict(special))
+@lru_cache(maxsize=2)
+def _encoding(items: tuple, special: tuple, pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=dict(items), special_tokens=dict(special))
 
 
-def _at_long_space(text: str, special: tuple[str, ...]) -> Iterator[str]:
-    """The text, cut before the last character of long white space, where `SPLIT` would cut it too."""
+def _at_long_space(text: str, special: tuple[str, ...]) -> Iterator[tuple[str, str]]:
+    """The text in parts, each with the pattern that splits it: long white space is one piece, but its last character belongs to what follows."""
     start = 0
     for space in LONG_SPACE.finditer(text):
-        if space.end() < len(text) and not text.startswith(special, space.end()):
-            yield text[start : space.end() - 1]
-            start = space.end() - 1
-    yield text[start:]
+        end = space.end() - (space.end() < len(text) and not text.startswith(special, space.end()))
+        yield SPLIT, text[start : space.start()]
+        yield r"\s+", text[space.start() : end]
+        start = end
+    yield SPLIT, text[start:]
 
 
 def tokenized_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, separator: int = 0) -> DataFrame:
@@ -82,12 +83,17 @@ def tokenized_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int
     shared = documents.sparkSession.sparkContext.broadcast((tuple(vocabulary.items()), tuple(vocabulary.special.items())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, end, special = _encoding(*shared.value), np.array([separator], "<u4"), tuple(s for s, _ in shared.value[1])
+        end, special, encodings = np.array([separator], "<u4"), tuple(s for s, _ in shared.value[1]), {}
+
+        def encode(pattern: str, part: str) -> np.ndarray:
+            if pattern not in encodings:
+                encodings[pattern] = _encoding(*shared.value, pattern)
+            return encodings[pattern].encode_to_numpy(part, allowed_special="all").astype("<u4", copy=False)
+
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                parts = _at_long_space(text.as_py() or "", special)
-                ids = np.concatenate([*(encoding.encode_to_numpy(part, allowed_special="all").astype("<u4", copy=False) for part in parts), end])
+                ids = np.concatenate([*(encode(*part) for part in _at_long_space(text.as_py() or "", special)), end])
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row), pieces.append(k), starts.append(a), lengths.append(b - a), sums.append(zlib.crc32(ids[a:b]))
