@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ..operators import approx, cleaning, dashboard, estimates, profiling, quality, reconcile, reports, slicing, snapshots, titles, views
 from ..schema import CLEANED_SCHEMA, RAW_SCHEMA
 from ..sources.catalog import import_listings_table
-from ..sources.csv_files import publish_csv, read_csv, read_published_csv
+from ..sources.csv_files import read_csv, read_published_csv, replace_csv
 from ..sources.export_lines import parse_export_lines
+from ..sources.inferred import import_inferred
 from ..sources.listings import read_listings, read_table, register_raw_view, table_path
 from ..sources.storage import job_folder, latest_version, publish_parquet, run_folder
 from . import etl
@@ -89,8 +90,9 @@ def published_scan(spark, data_dir):
 
 
 def csv_sink(spark, data_dir):
-    root = job_folder(spark, "csv_sink", data_dir) + "/listings_csv"
-    return read_csv(spark, publish_csv(raw_listings(spark, data_dir), root), RAW_SCHEMA)
+    folder = job_folder(spark, "csv_sink", data_dir) + "/listings"
+    replace_csv(raw_listings(spark, data_dir), folder)
+    return read_csv(spark, folder, RAW_SCHEMA)
 
 
 def csv_scan(spark, data_dir):
@@ -105,6 +107,12 @@ def csv_export_etl(spark, data_dir):
     return read_csv(spark, report.published_path, CLEANED_SCHEMA)
 
 
+def csv_import_inferred(spark, data_dir):
+    folder = job_folder(spark, "csv_import_inferred", data_dir)
+    report, _, _ = import_inferred(read_table(spark, data_dir, "export_lines"), f"{folder}/table", f"{folder}/quarantine")
+    return report
+
+
 def merge_feeds(spark, data_dir):
     folder = job_folder(spark, "merge_feeds", data_dir)
     lines = read_table(spark, data_dir, "export_lines")

@@ -2,7 +2,8 @@
 
 Quotes are doubled inside quoted fields, edge spaces are kept, timestamps carry
 microseconds and an explicit UTC offset, NULL is an empty field and an empty string is a
-quoted empty field. Tables are published as versions (see :mod:`.storage`).
+quoted empty field. Tables are published as versions (see :mod:`.storage`), or replace the files
+of one folder.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .storage import latest_version, next_version_path
+from .storage import latest_version, new_version_id, next_version_path, put_in_place
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -60,6 +61,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def replace_csv(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as the CSV files of ``folder``, in place of those that it held; see :func:`.storage.put_in_place`."""
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    written = f"{parent}/.{name}.{new_version_id()}"
+    write_csv(df, written)
+    put_in_place(df.sparkSession, written, folder.rstrip("/"))
+
+
 def publish_csv(df: DataFrame, root: str) -> str:
     """Publish ``df`` as a new CSV version of the table at ``root``; returns the version path."""
     path = next_version_path(root)

@@ -2,7 +2,7 @@
 
 Input is one row per physical line: ``(file_name, line_no, line)``. Line 1 of each file
 is its header; every other line is a record whose fields bind to columns by that file's
-own header, so files may order their columns differently. Parsing is distributed: each
+own header, so files may have their columns in any order, more of them or fewer. Parsing is distributed: each
 line gets the header of its file by an equi-join on ``file_name`` against the
 one-row-per-file header table (broadcast when its measured size allows, shuffled
 otherwise), and is then split by Spark's CSV parser (``from_csv``).
@@ -27,9 +27,12 @@ MISSING_NUMBER = "NA"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _SPECIAL_DOUBLE = ("NaN",)
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssX"
 
+# A field of a header line, with its quotes.
+_HEADER_FIELD = r'(?<=^|,)("[^"]*(?:""[^"]*)*"|[^",]*)(?=,|$)'
+
 # Headers of all files are broadcast up to this size.
 BROADCAST_BYTES = 64 << 20
 
@@ -67,7 +70,7 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, T.StringType):
         return text, F.lit(True)
     if isinstance(dtype, T.TimestampType):
-        ok = text.isNull() | text.rlike(_TIMESTAMP)
+        ok = text.isNull() | text.rlike(TIMESTAMP_PATTERN)
         value = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(TIMESTAMP_FORMAT))
         return value, ok & (text.isNull() | value.isNotNull())
     missing = text.isNull() | (text == F.lit(MISSING_NUMBER))
@@ -79,23 +82,40 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, missing | (shaped & value.isNotNull())
 
 
-def _attach_headers(lines: DataFrame, headers: DataFrame, schema: T.StructType) -> DataFrame:
-    """Lines with the column positions that their file's header gives.
+def header_names(header: Column) -> Column:
+    """The column names in a header line as an array; NULL if its quotes don't match."""
+    fields = F.regexp_extract_all(header, F.lit(_HEADER_FIELD), F.lit(1))
+    unquoted = F.transform(fields, lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.when(F.array_join(fields, ",") == header, unquoted)
+
+
+def _collected_width(headers: DataFrame, usable: Column) -> tuple[int, int]:
+    """Bytes of all headers, and the number of columns in the widest usable one."""
+    row_bytes = 2 * F.octet_length("header") + F.octet_length("file_name") + 64
+    size, width = headers.agg(F.sum(row_bytes), F.max(F.when(usable, F.size("names")))).first()
+    return size or 0, width or 1
+
+
+def split_fields(body: DataFrame, headers: DataFrame, known: list[str] | None = None) -> DataFrame:
+    """Record lines with ``header``, the ``names`` in it, and their ``fields``, which are NULL if they can't be bound to the names.
+
+    ``known`` limits the files to those whose header has one of these names at least. A record can be
+    bound if it has as many fields as its own file's header and its quotes match. Headers of different
+    width go through one CSV schema, that of the widest: shorter records get empty fields at their end.
 
     The headers' size is measured first, so that raw lines are shuffled only if the headers
     of all files are too large to broadcast.
     """
-    names = F.split(F.col("header"), ",")
-    positions = headers.select(
-        F.col("file_name").alias("h_file"), "header",
-        (F.size(names) == len(schema.fields)).alias("header_width_ok"),
-        *[F.array_position(names, f.name).cast("int").alias(f"p{i}") for i, f in enumerate(schema.fields)],
-    )
-    row_bytes = F.octet_length("file_name") + F.octet_length("header") + 16 * (len(schema.fields) + 2)
-    size = headers.agg(F.sum(row_bytes)).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        positions = F.broadcast(positions)
-    return lines.join(positions, lines["file_name"] == positions["h_file"], "left")
+    named = headers.select(F.col("file_name").alias("h_file"), "header", "file_name", header_names(F.col("header")).alias("names"))
+    usable = F.col("names").isNotNull() if known is None else F.coalesce(F.arrays_overlap("names", F.lit(known)), F.lit(False))
+    size, width = _collected_width(named, usable)
+    named = named.select("h_file", "header", F.when(usable, F.col("names")).alias("names"))
+    lines = body.join(F.broadcast(named) if size <= BROADCAST_BYTES else named, F.col("file_name") == F.col("h_file"), "left")
+    schema = ", ".join(f"f{i} STRING" for i in range(width)) + ", _corrupt STRING"
+    filled = F.concat("line", F.repeat(F.lit(","), F.lit(width) - F.size("names")))
+    split = lines.withColumn("rec", F.when(F.col("names").isNotNull(), F.from_csv(filled, schema, CSV_OPTIONS)))
+    fields = F.when(F.col("rec._corrupt").isNull() & F.col("rec").isNotNull(), F.array(*[F.col(f"rec.f{i}") for i in range(width)]))
+    return split.withColumn("fields", fields).drop("rec", "h_file")
 
 
 def parse_export_lines(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> ParsedExports:
@@ -107,26 +127,20 @@ def parse_export_lines(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> P
 def parse_records(body: DataFrame, headers: DataFrame, schema: T.StructType = RAW_SCHEMA, skip_headers: bool = False) -> ParsedExports:
     """Split record lines (file_name, line_no, line) by the header lines (file_name, header) of their files.
 
-    ``skip_headers`` leaves out lines that equal their file's header.
-
-    Column positions are resolved once per file from its header, so each record only
-    indexes its parsed fields; every step is a narrow projection that stays inside
-    whole-stage codegen.
+    Columns that a header lacks are NULL, others than those of ``schema`` are left out, and of equal
+    names the first counts. ``skip_headers`` leaves out lines that equal their file's header.
+    Every step is a narrow projection that stays inside whole-stage codegen.
     """
-    width = len(schema.fields)
     names = [f.name for f in schema.fields]
-    field_ddl = ", ".join(f"f{i} STRING" for i in range(width)) + ", _corrupt STRING"
-    lines = _attach_headers(body, headers, schema)
+    lines = split_fields(body, headers, names)
     if skip_headers:
         lines = lines.where(~F.col("line").eqNullSafe(F.col("header")))
-    bound = lines.withColumn("rec", F.from_csv(F.col("line"), field_ddl, CSV_OPTIONS))
-    bound = bound.withColumns({"fields": F.array(*[F.col(f"rec.f{i}") for i in range(width)]), "malformed": F.col("rec._corrupt").isNotNull()})
-    texts = bound.select(
-        "file_name", "line_no", "line", "malformed",
-        F.col("h_file").isNotNull().alias("has_header"),
-        F.coalesce(F.col("header_width_ok"), F.lit(False)).alias("header_width_ok"),
-        *[(F.coalesce(F.col(f"p{i}"), F.lit(0)) > 0).alias(f"found{i}") for i in range(width)],
-        *[F.when(F.col(f"p{i}") > 0, F.try_element_at(F.col("fields"), F.col(f"p{i}"))).alias(f"t{i}") for i in range(width)],
+    texts = lines.select(
+        "file_name", "line_no", "line",
+        F.col("header").isNotNull().alias("has_header"),
+        F.col("names").isNotNull().alias("header_usable"),
+        F.col("fields").isNotNull().alias("bound"),
+        *[F.try_element_at("fields", F.nullif(F.array_position("names", n), F.lit(0)).cast("int")).alias(f"t{i}") for i, n in enumerate(names)],
     )
     typed_cols, ok_cols = [], []
     for i, field in enumerate(schema.fields):
@@ -134,21 +148,18 @@ def parse_records(body: DataFrame, headers: DataFrame, schema: T.StructType = RA
         typed_cols.append(value.cast(field.dataType).alias(field.name))
         ok_cols.append(ok.alias(f"ok{i}"))
     typed = texts.select(
-        "file_name", "line_no", "line", "malformed", "has_header", "header_width_ok",
-        *[F.col(f"found{i}") for i in range(width)],
-        *typed_cols, *ok_cols,
+        "file_name", "line_no", "line", "has_header", "header_usable", "bound", *typed_cols, *ok_cols,
     )
     reason = F.coalesce(
         F.when(~F.col("has_header"), F.lit("no header")),
-        F.when(~F.col("header_width_ok"), F.lit("header does not name the columns")),
-        *[F.when(~F.col(f"found{i}"), F.lit(f"header lacks {n}")) for i, n in enumerate(names)],
-        F.when(F.col("malformed"), F.lit("field count or quoting")),
+        F.when(~F.col("header_usable"), F.lit("header does not name the columns")),
+        F.when(~F.col("bound"), F.lit("field count or quoting")),
         *[F.when(~F.col(f"ok{i}"), F.lit(f"bad {n}")) for i, n in enumerate(names)],
     )
     parsed = typed.select("file_name", "line_no", "line", *names, reason.alias("reason"))
-    good = F.col("has_header") & F.col("header_width_ok") & ~F.col("malformed")
-    for i in range(width):
-        good = good & F.col(f"found{i}") & F.col(f"ok{i}")
+    good = F.col("bound")
+    for i in range(len(names)):
+        good = good & F.col(f"ok{i}")
     # Emit each good record through a generator rather than a filter: a filter would be
     # pushed below the projections and make Spark parse and convert every line twice.
     payload = F.struct(*[F.col(n) for n in names], F.col("file_name"), F.col("line_no"))

@@ -100,6 +100,24 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(status.getPath().getParent()) for status in fs.globStatus(p) or [])
 
 
+def put_in_place(spark: SparkSession, written: str, folder: str) -> None:
+    """Make the folder ``written`` the one at ``folder``, beside it; what was there stays under a hidden name of its own.
+
+    Nothing is deleted. Readers of ``folder`` find the old files, for a moment between two renames no
+    folder, then the new ones. A folder with anything but Spark's output files in it is left alone.
+    """
+    p, fs = _fs(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(p):
+        others = [n for status in fs.listStatus(p) if not (n := status.getPath().getName()).startswith(("part-", "_", "."))]
+        if others:
+            raise FileExistsError(f"{folder} holds {others[0]}, which isn't a written table's")
+        if not fs.rename(p, path(p.getParent(), f".{p.getName()}.{new_version_id()}")):
+            raise OSError(f"{folder} can't be set aside")
+    if not fs.rename(path(written), p):
+        raise OSError(f"{written} can't be put in the place of {folder}")
+
+
 def publish_parquet(df, root: str) -> str:
     """Publish ``df`` as a new Parquet version of the table at ``root``; returns the version path."""
     path = next_version_path(root)

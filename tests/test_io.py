@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from resaleflow.operators.cleaning import clean_listings
 from resaleflow.plans import jobs
 from resaleflow.plans.etl import run_etl
 from resaleflow.schema import CLEANED_SCHEMA, RAW_SCHEMA
 from resaleflow.sources.catalog import import_listings_table
-from resaleflow.sources.csv_files import publish_csv, read_published_csv
+from resaleflow.sources.csv_files import publish_csv, read_csv, read_published_csv, replace_csv
 from resaleflow.sources.storage import latest_version, run_folder
 
 from .conftest import data_dir
@@ -102,3 +104,15 @@ def test_outputs_go_under_the_configured_checkpoint_folder(spark):
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first.startswith(configured.rstrip("/") + "/resaleflow/job/")
     assert first != second
+
+
+def test_a_folder_holds_the_last_written_rows_once(spark, tmp_path):
+    folder = f"{tmp_path}/out/listings"
+    for n in (5, 3, 3):
+        replace_csv(edge_listings(spark, EDGE[:n]), folder)
+        assert sorted(r.listing_id for r in spark.read.csv(folder, header=True, inferSchema=True).collect()) == [e[0] for e in EDGE[:n]]
+        assert read_csv(spark, folder, RAW_SCHEMA).count() == n
+    (tmp_path / "out" / "listings" / "notes.txt").write_text("not a table's")
+    with pytest.raises(FileExistsError):
+        replace_csv(edge_listings(spark), folder)
+    assert (tmp_path / "out" / "listings" / "notes.txt").exists()
