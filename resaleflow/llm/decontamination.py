@@ -1,12 +1,14 @@
 """Finds passages of documents that nearly equal an item of a benchmark.
 
-Similar means few inserted, deleted or replaced words. Whatever is edited, most of an item's words
-remain, and so do some of any choice of its words that is larger than the number of edits. So the
-rarest words of each item are indexed, and a document's window, as long as the item, meets the
-items of which it has enough of these. Such pairs are verified by their exact edit distance.
+Similar means few inserted, deleted or replaced words. Items are cut into overlapping blocks, one of
+which has no more than its share of the edits. Random walks, as Chakraborty, Goldenberg and Koucky
+proposed, turn blocks and the windows of a text into sequences that few edits leave alike in most
+places: a walk stays at a word or goes on by a random bit of that word. Blocks and windows that agree in a
+few sampled places of one of many walks are candidates, for which the whole item is compared
+exactly with the words around the window.
 
 Before that, windows are dropped that have too few words, or too few rare words, in common with
-all items of their length together. Neither step loses a passage, however long the item is.
+all blocks of their length together, which loses nothing.
 """
 
 from __future__ import annotations
@@ -18,16 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from resaleflow.llm.frames import free_name, text_key
-from resaleflow.llm.text_arrays import chunks, word_hashes
+from resaleflow.llm.text_arrays import chunks, mix, word_hashes
 
 #: Share of an item's words that may be edited.
 MAX_EDITS = 0.2
-#: That many of an item's rare words must occur in a window: of any so many more than may be edited, at least these remain.
+#: Items are cut into blocks of that many words, which begin that many words apart; shorter items are a block of their own.
+BLOCK_WORDS, BLOCK_STEP = 20, 10
+#: A block of 20 words with 4 edits agrees with its window in all sampled places of one of so many walks in 99% of cases, whatever the kind of edits.
+WALKS, SAMPLED_PLACES = 32, 2
+#: That many of a block's rare words must occur in a window: of any so many more than may be edited, at least these remain.
 RARE_WORDS = 6
-#: A benchmark is broadcast in blocks of about that many words.
-BLOCK_WORDS = 200_000
-#: Windows are compared with items in parts that share about that many rare words with them.
-PAIRED_WORDS = 1_000_000
+#: A benchmark is broadcast as a whole up to that many words, a few times as many bytes; only a larger one takes several passes.
+BROADCAST_WORDS = 5_000_000
 _FOUND = "doc_id long, item_id long, first_word long, n_words long, n_edits long"
 _U64 = np.uint64
 
@@ -36,126 +40,179 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
 
 
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Word insertions, deletions and replacements between the rows of two equally wide arrays; zeros that fill up `b` are no words."""
-    n = a.shape[1]
-    places = np.arange(n + 1, dtype=np.int32)
-    row = np.tile(places, (len(a), 1))
-    for i in range(n):
+def _distances(a: np.ndarray, b: np.ndarray, free_start: bool) -> np.ndarray:
+    """Edits between each row of `a` and the first 0, 1, 2, ... words of that row of `b`, or the best stretch that ends there."""
+    places = np.arange(b.shape[1] + 1, dtype=np.int32)
+    row = np.tile(places * (not free_start), (len(a), 1))
+    for i in range(a.shape[1]):
         new = np.empty_like(row)
         new[:, 0] = i + 1
         new[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (a[:, i : i + 1] != b))
         row = np.minimum.accumulate(new - places, axis=1) + places
-    return row[np.arange(len(b)), np.count_nonzero(b, axis=1)]
+    return row
+
+
+def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Word insertions, deletions and replacements between the rows of two arrays; zeros that fill up `b` are no words."""
+    return _distances(a, b, False)[np.arange(len(b)), np.count_nonzero(b, axis=1)]
+
+
+def closest_stretches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each row of `b` the stretch of words with the fewest edits from that row of `a`: start, end and edits; of equal ones the longest.
+
+    Zeros before and after the words of `b` are no words.
+    """
+    rows, n, word = np.arange(len(b)), b.shape[1], b != 0
+    first, last = word.argmax(axis=1), n - word[:, ::-1].argmax(axis=1)
+    edits = np.where(np.arange(n + 1) <= last[:, None], _distances(a, b, True), np.int32(1 << 30))
+    end = n - edits[:, ::-1].argmin(axis=1)
+    back = end[:, None] - 1 - np.arange(n)
+    backwards = _distances(a[:, ::-1], np.where(back >= 0, b[rows[:, None], back], _U64(0)), False)
+    backwards = np.where(np.arange(n + 1) <= (end - first)[:, None], backwards, np.int32(1 << 30))
+    return end - (n - backwards[:, ::-1].argmin(axis=1)), end, edits[rows, end]
+
+
+def _walk_keys(windows: np.ndarray) -> Iterator[np.ndarray]:
+    """For each walk a hash of the words at its sampled places; the same for equal windows, and mostly so for similar ones."""
+    rows, n = np.arange(len(windows)), windows.shape[1]
+    words = np.column_stack([windows, np.zeros(len(windows), _U64)])
+    for walk in range(WALKS):
+        sampled = np.random.default_rng(walk).permutation(max(n * 9 // 5, 1))[:SAMPLED_PLACES]
+        bits = mix(words * _U64(2 * walk + 1) + _U64(walk))
+        place, key = np.zeros(len(windows), np.int64), np.full(len(windows), walk, _U64)
+        for step in range(sampled.max() + 1):
+            if step in sampled:
+                key = mix(key * _U64(3) + words[rows, place])
+            place = np.minimum(place + ((bits[rows, place] >> _U64(step)) & _U64(1)).astype(np.int64), n)
+        yield key
+
+
+class _Blocks:
+    """The blocks of one length: the items they are from, where they begin there, and the keys by which they are met."""
+
+    def __init__(self, n: int, places: list[tuple[int, int]], words: list[np.ndarray], most: int):
+        self.n, self.most = n, most
+        self.item, self.offset = np.array(places, np.int64).T
+        self.words = blocks = np.array([words[i][at : at + n] for i, at in places])
+        keys = np.concatenate(list(_walk_keys(blocks)))
+        order = np.argsort(keys)
+        self.keys, self.block = keys[order], np.tile(np.arange(len(blocks), dtype=np.int32), WALKS)[order]
+        self.used, times = np.unique(blocks, return_counts=True)
+        self.least_rare = min(RARE_WORDS, n - most)
+        # Any choice of words would do; those that few blocks have are the most telling.
+        common = times[np.searchsorted(self.used, blocks)]
+        rare = np.take_along_axis(blocks, np.lexsort((blocks, common), axis=1)[:, : most + RARE_WORDS], axis=1)
+        self.rare = np.isin(self.used, rare)
+
+    def windows(self, near: np.ndarray, words: np.ndarray, begin: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """First words of the windows that have enough words and rare words of blocks; `near` has the places of all words that blocks have."""
+        rank = np.minimum(np.searchsorted(self.used, words[near]), len(self.used) - 1)
+        hit = self.used[rank] == words[near]
+        near, rare = near[hit], near[hit][self.rare[rank[hit]]]
+        if len(rare) < self.least_rare:
+            return rare[:0]
+        # Windows with enough rare words in a row of them: those that reach from the first one to the last.
+        first, final = rare[: len(rare) - self.least_rare + 1], rare[self.least_rare - 1 :]
+        close = final - first < self.n
+        begins, ends = np.maximum(final[close] - self.n + 1, 0), first[close] + 1
+        sizes = ends - begins
+        starts = np.unique(np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()))
+        # A text that is slightly shorter than a block is a window as a whole.
+        starts = starts[starts + self.n - np.where(starts == begin[starts], self.most, 0) <= last[starts]]
+        return starts[np.searchsorted(near, starts + self.n) - np.searchsorted(near, starts) >= self.n - self.most]
+
+    def met(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of windows and blocks that agree in one of the walks and have enough words in common."""
+        pairs = []
+        for key in _walk_keys(windows):
+            low = np.searchsorted(self.keys, key)
+            size = np.searchsorted(self.keys, key, "right") - low
+            blocks = self.block[np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            pairs.append(np.unique(np.repeat(np.arange(len(windows)), size) * len(self.item) + blocks))
+        window, block = np.divmod(np.unique(np.concatenate(pairs)), len(self.item))
+        alike = np.zeros(len(window), bool)
+        for part in range(0, len(window), 20_000):
+            some = slice(part, part + 20_000)
+            own = self.words[block[some]]
+            shared = sum((windows[window[some]] == own[:, i : i + 1]).any(axis=1).astype(np.int64) for i in range(self.n))
+            alike[some] = shared >= self.n - self.most
+        return window[alike], block[alike]
 
 
 class _Items:
-    """Benchmark items by length, with the words they use and the rare ones among them."""
+    """Benchmark items with their words, and their blocks by length."""
 
     def __init__(self, items: list[tuple[int | None, str]], max_edits: float):
-        sizes: dict[int, int] = {}
-        by_length: dict[int, dict[bytes, tuple[int | None, np.ndarray]]] = {}
+        distinct = {}
         for item_id, text in items:
             for chunk in chunks(pa.array([text])):
                 chunk.data = _lower(chunk.data)
-                words = word_hashes(chunk)
-                sizes.update(zip(words.tolist(), (chunk.ends - chunk.starts).tolist(), strict=True))
-                if len(words):
-                    by_length.setdefault(len(words), {}).setdefault(words.tobytes() + str(item_id).encode(), (item_id, words))
-        self.lengths = sorted(by_length)
-        self.ids = [[i for i, _ in by_length[n].values()] for n in self.lengths]
-        self.words = [np.array([w for _, w in by_length[n].values()]) for n in self.lengths]
-        self.used = np.unique(np.concatenate([w.ravel() for w in self.words])) if self.words else np.zeros(0, _U64)
-        self.in_length = np.array([np.isin(self.used, w) for w in self.words]).reshape(len(self.words), -1)
-        # Any choice of words would do; long ones that few items have are the most telling.
-        found, times = np.unique(np.concatenate([w.ravel() for w in self.words]) if self.words else self.used, return_counts=True)
-        common = dict(zip(found.tolist(), times.tolist(), strict=True))
-        self.most = [int(max_edits * n + 1e-9) for n in self.lengths]
-        self.rare_in_length, self.rare = np.zeros_like(self.in_length), []
-        for k, words in enumerate(self.words):
-            rare = [sorted(w.tolist(), key=lambda x: (common[x] - sizes[x], x))[: self.most[k] + RARE_WORDS] for w in words]
-            flat = np.array(rare, _U64).ravel()
-            self.rare_in_length[k] = np.isin(self.used, flat)
-            self.rare.append((flat[order := np.argsort(flat)], order))
+                if len(words := word_hashes(chunk)):
+                    distinct.setdefault((item_id, words.tobytes()), words)
+        self.ids, self.words = [i for i, _ in distinct], list(distinct.values())
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.most = np.floor(self.sizes * max_edits + 1e-9).astype(np.int64)
+        places: dict[int, list[tuple[int, int]]] = {}
+        for i, size in enumerate(self.sizes.tolist()):
+            n = min(size, BLOCK_WORDS)
+            places.setdefault(n, []).extend((i, at) for at in sorted({*range(0, size - n, BLOCK_STEP), size - n}))
+        # Blocks overlap, so that the best one of an item may have one edit more than its share.
+        self.blocks = [_Blocks(n, p, self.words, int(max_edits * n + 1e-9) + (n == BLOCK_WORDS)) for n, p in sorted(places.items())]
         self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.used >> _U64(44)] = True
-
-
-def _windows(items: _Items, words: np.ndarray, begin: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each item length the first words of the windows that could be close enough to an item.
-
-    `begin` and `last` tell for each word where its text begins and ends. A text that is shorter
-    than an item by no more words than may be edited is a window as a whole.
-    """
-    near = np.flatnonzero(items.maybe[words >> _U64(44)])
-    rank = np.minimum(np.searchsorted(items.used, words[near]), len(items.used) - 1)
-    hit = items.used[rank] == words[near]
-    near, rank = near[hit], rank[hit]
-
-    def enough(have: np.ndarray, starts: np.ndarray, n: int, least: int) -> np.ndarray:
-        places = near[have]
-        return starts[np.searchsorted(places, starts + n) - np.searchsorted(places, starts) >= least]
-
-    for k, n in enumerate(items.lengths):
-        # Windows with `least` rare words in a row of them: those that reach from the first one to the last.
-        rare, least = near[items.rare_in_length[k][rank]], min(RARE_WORDS, n - items.most[k])
-        if len(rare) < least:
-            continue
-        first, final = rare[: len(rare) - least + 1], rare[least - 1 :]
-        close = final - first < n
-        if not close.any():
-            continue
-        begins, ends = np.maximum(final[close] - n + 1, 0), first[close] + 1
-        starts = np.unique(np.repeat(begins - np.cumsum(ends - begins) + (ends - begins), ends - begins) + np.arange((ends - begins).sum()))
-        starts = starts[starts + n - np.where(starts == begin[starts], items.most[k], 0) <= last[starts]]
-        starts = enough(items.in_length[k][rank], starts, n, n - items.most[k])
-        if len(starts):
-            yield k, starts
-
-
-def _verified(items: _Items, k: int, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Windows, items of length number k and their edit distances, for all pairs that are close enough."""
-    n_items, n = items.words[k].shape
-    rare, places = items.rare[k]
-    width, least = len(rare) // n_items, min(RARE_WORDS, n - items.most[k])
-    low = np.searchsorted(rare, windows)
-    sizes = np.searchsorted(rare, windows, "right") - low
-    total = np.cumsum(sizes.sum(axis=1))
-    for part in np.split(np.arange(len(windows)), np.flatnonzero(np.diff(total // PAIRED_WORDS)) + 1):
-        count, at = sizes[part].ravel(), low[part].ravel()
-        hits = places[np.repeat(at - np.cumsum(count) + count, count) + np.arange(count.sum())]
-        met = np.unique(np.repeat(np.repeat(part, n), count) * (n_items * width) + hits)
-        pairs, times = np.unique(met // width, return_counts=True)
-        pairs = pairs[times >= least]
-        for some in np.array_split(pairs, len(pairs) * n // 1_000_000 + 1):
-            window, item = some // n_items, some % n_items
-            edits = edit_distances(items.words[k][item], windows[window])
-            close = edits <= items.most[k]
-            yield window[close], item[close], edits[close]
+        for blocks in self.blocks:
+            self.maybe[blocks.used >> _U64(44)] = True
+
+
+def _compared(items: _Items, texts: dict[int, np.ndarray], rows: np.ndarray, item: np.ndarray, shift: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """Edits, start, length, row and item of each stretch close enough to an item that may begin about `shift` words into its text."""
+    # Neighbouring windows meet the same item, so one comparison serves all that begin within its allowed edits.
+    slack = items.most[item] + 1
+    near = np.unique(np.column_stack([item, rows, shift // slack]), axis=0)
+    for size in np.unique(items.sizes[near[:, 0]]).tolist():
+        own = near[items.sizes[near[:, 0]] == size]
+        slack = int(items.most[own[0, 0]]) + 1
+        for some in np.array_split(own, len(own) * size * (size + 3 * slack) // 20_000_000 + 1):
+            around = np.zeros((len(some), size + 3 * slack), _U64)
+            begins = (some[:, 2] - 1) * slack
+            for to, row, begin in zip(around, some[:, 1].tolist(), begins.tolist(), strict=True):
+                words = texts[row][max(begin, 0) : begin + len(to)]
+                to[max(-begin, 0) : max(-begin, 0) + len(words)] = words
+            start, end, edits = closest_stretches(np.array([items.words[i] for i in some[:, 0]]), around)
+            close = edits < slack
+            yield from zip(*(x[close].tolist() for x in (edits, start + begins, end - start, some[:, 1], some[:, 0])), strict=True)
 
 
 def _find(shared):
     def of_batch(batch: pa.RecordBatch) -> list[tuple]:
-        items, waiting = shared.value, {}
+        items: _Items = shared.value
+        texts, waiting = {}, {}
         for chunk in chunks(batch.column("text")):
             chunk.data = _lower(chunk.data)
             words, text = word_hashes(chunk), chunk.text_of_word()
             begin, last = chunk.word_at[:-1][text], chunk.word_at[1:][text]
-            for k, starts in _windows(items, words, begin, last):
-                own, at = text[starts], starts[:, None] + np.arange(items.lengths[k])
-                found = np.where(at < last[starts, None], words[np.minimum(at, len(words) - 1)], _U64(0))
-                waiting.setdefault(k, []).append((found, own + chunk.rows.start, starts - chunk.word_at[own]))
-        best: dict[tuple[int, int, int], tuple[int, int, int]] = {}
-        for k, parts in waiting.items():
-            windows, rows, starts = (np.concatenate(x) for x in zip(*parts, strict=True))
-            sizes = np.count_nonzero(windows, axis=1)
-            for part in range(0, len(windows), 20_000):
-                for window, item, edits in _verified(items, k, windows[part : part + 20_000]):
-                    for w, i, e in zip((window + part).tolist(), item.tolist(), edits.tolist(), strict=True):
-                        key, passage = (int(rows[w]), k, i), (e, int(starts[w]), int(sizes[w]))
-                        best[key] = min(best.get(key, passage), passage)
+            near = np.flatnonzero(items.maybe[words >> _U64(44)])
+            for blocks in items.blocks:
+                starts = blocks.windows(near, words, begin, last)
+                if not len(starts):
+                    continue
+                own, at = text[starts], starts[:, None] + np.arange(blocks.n)
+                windows = np.where(at < last[starts, None], words[np.minimum(at, len(words) - 1)], _U64(0))
+                waiting.setdefault(blocks.n, []).append((windows, own + chunk.rows.start, starts - chunk.word_at[own]))
+                for i in np.unique(own).tolist():
+                    texts.setdefault(i + chunk.rows.start, words[chunk.word_at[i] : chunk.word_at[i + 1]].copy())
+        met = []
+        for blocks in items.blocks:
+            if blocks.n in waiting:
+                windows, rows, starts = (np.concatenate(x) for x in zip(*waiting[blocks.n], strict=True))
+                for part in range(0, len(windows), 50_000):
+                    window, block = blocks.met(windows[part : part + 50_000])
+                    met.append((rows[window + part], blocks.item[block], starts[window + part] - blocks.offset[block]))
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        if met:
+            for edits, start, size, row, item in _compared(items, texts, *(np.concatenate(x) for x in zip(*met, strict=True))):
+                best[row, item] = min(best.get((row, item), (edits, start, size)), (edits, start, size))
         ids = batch.column("doc_id").to_pylist()
-        return [(ids[row], items.ids[k][i], start, size, e) for (row, k, i), (e, start, size) in best.items()]
+        return [(ids[row], items.ids[item], start, size, edits) for (row, item), (edits, start, size) in best.items()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,13 +226,12 @@ def find_items(documents: DataFrame, benchmark: DataFrame, max_edits: float = MA
     """Passages of `documents` (doc_id, text) close to an item of `benchmark` (item_id, text).
 
     Words are runs of characters other than ASCII white space, compared without regard to the case
-    of A to Z. A passage has as many words as the item, or is an entire text that is slightly
-    shorter, and is at most `max_edits` of the item's words away from it.
-    Per document and item the closest passage is returned: doc_id, item_id, first_word (from 0),
-    n_words, n_edits. Items and texts that are null or have no word match nothing; equal items are
-    all returned; documents that repeat are returned as often as they come.
+    of A to Z. A passage is any stretch of a text that is at most `max_edits` of the item's words away from
+    it. Per document and item the closest passage is returned: doc_id, item_id, first_word (from 0),
+    n_words, n_edits. Passages with few edits are always found, those with the most allowed in 99% of cases or more. Items and texts that are null or have no word match nothing; equal items are
+    all returned; documents that repeat are returned as often as they come. Other columns don't matter.
 
-    Whole texts are searched, in one pass for each block of the benchmark, without a shuffle.
+    Whole texts are searched in one pass, without a shuffle.
     """
     spark = documents.sparkSession
     texts, found = documents.select(F.col("doc_id").cast("long"), "text"), spark.createDataFrame([], _FOUND)
@@ -187,7 +243,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, max_edits: float = MA
     for row in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct().toLocalIterator():
         block.append((row[0], row[1]))
         size += len(row[1].split()) + 1
-        if size >= BLOCK_WORDS:
+        if size >= BROADCAST_WORDS:
             found, block, size = found.union(search(block)), [], 0
     return found.union(search(block)) if block else found
 

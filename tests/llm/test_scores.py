@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from resaleflow.llm import corpus_jobs, languages, quality_classifier, quality_votes
-from resaleflow.llm.decontamination import drop_contaminated, edit_distances, find_items
+from resaleflow.llm.decontamination import closest_stretches, drop_contaminated, edit_distances, find_items
 from resaleflow.llm.text_statistics import text_statistics
 from tests.conftest import data_dir
 from tests.llm import texts
@@ -119,6 +120,36 @@ def test_finds_all_edited_passages_of_long_items(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in items]
 
 
+def test_finds_passages_with_replaced_inserted_and_deleted_words(spark):
+    rng = random.Random(6)
+    draw = lambda n: ["".join(rng.choices("abcdefghij", k=rng.randint(2, 7))) for _ in range(n)]
+    cases = list(product(("replace", "insert", "delete"), (0.05, 0.1, 0.15, 0.2), (20, 50, 100, 400)))
+    items, docs = [], []
+    for case, (kind, share, size) in enumerate(cases):
+        for i in range(20):
+            words = draw(size)
+            edited = list(words)
+            for at in sorted(rng.sample(range(size), int(share * size + 1e-9)), reverse=True):
+                edited[at : at + (kind != "insert")] = [] if kind == "delete" else draw(1)
+            items.append((case * 100 + i, " ".join(words)))
+            docs.append((case * 100 + i, " ".join(draw(40) + edited + draw(40))))
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string").repartition(8), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id for r in found)
+    times = Counter(r.doc_id // 100 for r in found)
+    assert {cases[i]: times[i] for i in range(len(cases)) if times[i] < 0.95 * 20} == {}
+
+
+def test_closest_stretch_is_that_of_a_full_comparison():
+    rng = np.random.default_rng(7)
+    a, b = rng.integers(1, 4, (200, 6)).astype(np.uint64), rng.integers(1, 4, (200, 11)).astype(np.uint64)
+    b[:50, 9:], b[50:100, :3] = 0, 0
+    for x, y, start, end, edits in zip(a, b, *closest_stretches(a, b)):
+        places = np.flatnonzero(y)
+        spans = [(i, j) for i in range(places[0], places[-1] + 2) for j in range(i, places[-1] + 2)]
+        costs = {(i, j): int(edit_distances(x[None], np.append(y[i:j], np.uint64(0))[None])[0]) for i, j in spans}
+        assert costs[start, end] == edits == min(costs.values())
+
+
 def test_texts_slightly_shorter_than_an_item(spark):
     item = [f"w{i}" for i in range(20)]
     texts = [item[:7] + item[8:], item[4:], item[5:], item[:16], ["x", *item[3:]], item[:10]]
