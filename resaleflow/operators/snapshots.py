@@ -26,18 +26,19 @@ def latest_listings(df: DataFrame) -> DataFrame:
 
 
 def latest_of_feeds(listings: DataFrame, records: DataFrame) -> DataFrame:
-    """One raw row per listing_id of either source, the one scraped last, taken whole.
+    """One row per listing_id of either source, the one scraped last, taken whole, with file_name and line_no.
 
-    At equal times a feed record (with file_name and line_no) beats a row of ``listings``, and
-    among feed records the greatest file name, then the greatest line number wins. A missing
+    At equal times a feed record (with file_name and line_no) beats a row of ``listings`` that comes
+    from no feed, and among feed records the greatest file name, then the greatest line number wins. A missing
     time counts as oldest. So feeds can be merged in any order, and again.
     """
     names = [F.col(ident(c)) for c in RAW_SCHEMA.names]
+    source = [F.col(c) if c in listings.columns else F.lit(None).cast(t).alias(c) for c, t in (("file_name", "string"), ("line_no", "long"))]
     # In comparisons of structs NULL comes first.
-    known = listings.select(F.struct(*names).alias("row"), F.struct("scraped_at", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no")).alias("rank"))
-    new = records.select(F.struct(*names).alias("row"), F.struct("scraped_at", "file_name", "line_no").alias("rank"))
-    rows = known.unionByName(new).where("row.listing_id is not null")
-    return rows.groupBy("row.listing_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    ranked = [df.select(F.struct(*names).alias("row"), F.struct("scraped_at", *own).alias("rank")) for df, own in ((listings, source), (records, ["file_name", "line_no"]))]
+    rows = ranked[0].unionByName(ranked[1]).where("row.listing_id is not null")
+    latest = rows.groupBy("row.listing_id").agg(F.max_by(F.struct("row", "rank"), "rank").alias("latest"))
+    return latest.select("latest.row.*", "latest.rank.file_name", "latest.rank.line_no")
 
 
 def latest_inventory_by_model(df: DataFrame) -> DataFrame:

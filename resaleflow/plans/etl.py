@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.cleaning import clean_listings
-from ..operators.snapshots import latest_of_feeds
 from ..schema import RAW_SCHEMA
 from ..sources.csv_files import publish_csv
 from ..sources.export_lines import parse_export_lines, split_stored, store_parsed
+from ..sources.inventory import update_inventory
 from ..sources.storage import publish_parquet, run_folder
 
 
@@ -81,13 +81,13 @@ def store_and_split(parsed: DataFrame, folder: str, required: tuple[str, ...] =
     return split_stored(parsed.sparkSession.read.schema(schema).parquet(folder))
 
 
-def merge_feeds(listings: DataFrame, lines: DataFrame, inventory_root: str, quarantine_root: str) -> tuple[str, str]:
-    """Publish the inventory of ``listings`` brought up to date with the good records of CSV feeds.
+def merge_feeds(lines: DataFrame, inventory_root: str, quarantine_root: str) -> tuple[list[int], str]:
+    """Bring the inventory at ``inventory_root`` up to date with the good records of CSV feeds.
 
     Records without a listing_id are quarantined like those that can't be parsed. Returns the
-    paths of the new versions of inventory and quarantine.
+    buckets of the inventory that were rewritten, and the path of the new version of the quarantine.
     """
     folder = run_folder(lines.sparkSession, "parsed_feeds")
     records, quarantined = store_and_split(parse_export_lines(lines).parsed, folder, required=("listing_id",))
-    inventory = clean_listings(latest_of_feeds(listings, records))
-    return publish_parquet(inventory, inventory_root), publish_parquet(quarantined, quarantine_root)
+    rejected = publish_parquet(quarantined, quarantine_root)
+    return update_inventory(records, inventory_root), rejected

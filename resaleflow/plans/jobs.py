@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, cleaning, dashboard, estimates, profiling, quality, reconcile, reports, slicing, snapshots, titles, views
+from ..operators import approx, cleaning, dashboard, estimates, history, profiling, quality, reconcile, relistings, reports, sales, slicing, snapshots, spelling, titles, views
 from ..schema import CLEANED_SCHEMA, RAW_SCHEMA
 from ..sources.catalog import import_listings_table
 from ..sources.csv_files import read_csv, read_published_csv, replace_csv
 from ..sources.export_lines import parse_export_lines
 from ..sources.inferred import import_inferred
+from ..sources.inventory import create_inventory, read_inventory
 from ..sources.listings import read_listings, read_table, register_raw_view, table_path
 from ..sources.storage import job_folder, latest_version, publish_parquet, run_folder
 from . import etl
@@ -114,10 +115,11 @@ def csv_import_inferred(spark, data_dir):
 
 
 def merge_feeds(spark, data_dir):
-    folder = job_folder(spark, "merge_feeds", data_dir)
-    lines = read_table(spark, data_dir, "export_lines")
-    inventory, _ = etl.merge_feeds(raw_listings(spark, data_dir), lines, f"{folder}/inventory", f"{folder}/quarantine")
-    return spark.read.schema(CLEANED_SCHEMA).parquet(inventory)
+    """Makes the inventory of ``listings`` in a folder of this run, then merges the feeds of ``export_lines`` into it."""
+    folder = run_folder(spark, "merge_feeds")
+    create_inventory(raw_listings(spark, data_dir), f"{folder}/inventory")
+    etl.merge_feeds(read_table(spark, data_dir, "export_lines"), f"{folder}/inventory", f"{folder}/quarantine")
+    return read_inventory(spark, f"{folder}/inventory").select(*CLEANED_SCHEMA.names)
 
 
 def table_import(spark, data_dir):
@@ -270,6 +272,10 @@ def dashboard_for_requests(spark, data_dir):
     return dashboard.dashboard_for_requests(requests, cleaned_listings(spark, data_dir))
 
 
+def dashboard_as_of_requests(spark, data_dir):
+    return history.dashboard_as_of_requests(read_table(spark, data_dir, "slice_requests"), raw_listings(spark, data_dir))
+
+
 def kpi_cards_for_requests(spark, data_dir):
     requests = read_table(spark, data_dir, "slice_requests")
     return dashboard.kpi_cards_for_requests(requests, cleaned_listings(spark, data_dir))
@@ -360,3 +366,15 @@ def price_estimates(spark, data_dir):
 
 def fill_from_titles(spark, data_dir):
     return titles.fill_from_titles(cleaned_listings(spark, data_dir))
+
+
+def relisted_phones(spark, data_dir):
+    return relistings.relisted_phones(raw_listings(spark, data_dir))
+
+
+def spelling_suggestions(spark, data_dir):
+    return spelling.spelling_suggestions(raw_listings(spark, data_dir), ["model_family", "condition", "seller"])
+
+
+def time_to_sale_by_model(spark, data_dir):
+    return sales.time_to_sale_by_model(raw_listings(spark, data_dir))

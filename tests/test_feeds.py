@@ -5,11 +5,16 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from resaleflow.operators.cleaning import clean_listings
 from resaleflow.operators.snapshots import latest_of_feeds
 from resaleflow.plans.etl import merge_feeds
 from resaleflow.schema import RAW_SCHEMA
+from resaleflow.sources import inventory
 from resaleflow.sources.export_files import read_export_files
+from resaleflow.sources.inventory import create_inventory, read_inventory, update_inventory
 from resaleflow.sources.storage import run_folder
 from resaleflow.streaming.ingest import read_csv_ingest, start_csv_ingest
 
@@ -91,10 +96,36 @@ def test_merge_quarantines_records_without_listing(spark):
     text = _file(NAMES, {"listing_id": "1"}, {"listing_id": ""}, {"listing_id": "77", "price": "?"}, {"listing_id": "78"})
     lines = spark.createDataFrame([("f.csv", i, line) for i, line in enumerate(text.splitlines(), 1)], "file_name string, line_no long, line string")
     out = run_folder(spark, "merge_test")
-    inventory, quarantine = merge_feeds(edge_listings(spark), lines, f"{out}/inventory", f"{out}/quarantine")
-    merged = {r.listing_id: r for r in spark.read.parquet(inventory).collect()}
+    create_inventory(edge_listings(spark), f"{out}/inventory")
+    _, quarantine = merge_feeds(lines, f"{out}/inventory", f"{out}/quarantine")
+    merged = {r.listing_id: r for r in read_inventory(spark, f"{out}/inventory").collect()}
     assert sorted(merged) == [*sorted(e[0] for e in EDGE), 78] and merged[78].model_family == "iPhone 12 Pro Max"
     rejected = spark.read.parquet(quarantine).orderBy("line_no").collect()
     assert [(r.file_name, r.line_no, r.reason, r.line) for r in rejected] == [
         ("f.csv", 3, "no listing_id", text.splitlines()[2]), ("f.csv", 4, "bad price", text.splitlines()[3])
     ]
+
+
+def test_an_update_rewrites_only_the_buckets_of_its_listings(spark, monkeypatch):
+    root = run_folder(spark, "inventory_test")
+    create_inventory(edge_listings(spark), root)
+    files = lambda: {r.listing_id: r.file for r in read_inventory(spark, root).select("listing_id", F.input_file_name().alias("file")).collect()}
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA) + ", file_name string, line_no long"
+    row = lambda i, day, title: tuple({"listing_id": i, "scraped_at": datetime(2026, 2, day), "title": title}.get(n) for n in NAMES)
+    feed = lambda *rows: spark.createDataFrame(rows, schema)
+
+    before = files()
+    touched = update_inventory(feed((*row(3, 5, "new"), "b", 7)), root)
+    after = files()
+    moved = {i for i in before if before[i] != after[i]}
+    assert len(touched) == 1 and 3 in moved and all(f"bucket={touched[0]}/" in after[i] for i in moved)
+    # A later merge of an earlier line with the same time changes nothing.
+    update_inventory(feed((*row(3, 5, "older line"), "b", 6), (*row(None, 9, "no id"), "b", 8)), root)
+    title = lambda: {r.listing_id: r.title for r in read_inventory(spark, root).collect()}[3]
+    assert title() == "new" and set(files()) == set(before)
+    # A run that stops before the list of folders is written leaves the table as it was.
+    monkeypatch.setattr(inventory, "publish_parquet", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        update_inventory(feed((*row(3, 9, "lost"), "c", 1), (*row(99, 9, "lost"), "c", 2)), root)
+    assert title() == "new" and set(files()) == set(before)
+    assert update_inventory(feed((*row(None, 9, "no id"), "b", 8)), root) == []
