@@ -3,8 +3,8 @@
 Similar means few inserted, deleted or replaced words. Items are cut into overlapping blocks, one of
 which has no more than its share of the edits. Random walks, as Chakraborty, Goldenberg and Koucky
 proposed, turn blocks and the windows of a text into sequences that few edits leave alike in most
-places: a walk stays at a word or goes on by a random bit of that word. Blocks and windows that agree in a
-few sampled places of one of many walks are candidates, for which the whole item is compared
+places: a walk stays at a word or goes on by a random bit of that word. Blocks and windows that agree in
+two places sampled from one of many walks are candidates, for which the whole item is compared
 exactly with the words around the window.
 
 Before that, windows are dropped that have too few words, or too few rare words, in common with
@@ -14,6 +14,7 @@ all blocks of their length together, which loses nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from resaleflow.llm.text_arrays import chunks, mix, word_hashes
 MAX_EDITS = 0.2
 #: Items are cut into blocks of that many words, which begin that many words apart; shorter items are a block of their own.
 BLOCK_WORDS, BLOCK_STEP = 20, 10
-#: A block of 20 words with 4 edits agrees with its window in all sampled places of one of so many walks in 99% of cases, whatever the kind of edits.
-WALKS, SAMPLED_PLACES = 32, 2
+#: A block of 20 words with 4 edits agrees with its window in two of the places sampled from one of so many walks in 99% of cases, whatever the kind of edits.
+WALKS, SAMPLED_PLACES = 16, 3
 #: That many of a block's rare words must occur in a window: of any so many more than may be edited, at least these remain.
 RARE_WORDS = 6
 #: A benchmark is broadcast as a whole up to that many words, a few times as many bytes; only a larger one takes several passes.
@@ -73,18 +74,22 @@ def closest_stretches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _walk_keys(windows: np.ndarray) -> Iterator[np.ndarray]:
-    """For each walk a hash of the words at its sampled places; the same for equal windows, and mostly so for similar ones."""
-    rows, n = np.arange(len(windows)), windows.shape[1]
-    words = np.column_stack([windows, np.zeros(len(windows), _U64)])
+    """For each walk and two of its sampled places a hash of the words there; equal windows have all in common, similar ones mostly some."""
+    n = windows.shape[1]
+    # A walk stays at the 0 behind the last word.
+    words = np.column_stack([windows, np.zeros(len(windows), _U64)]).ravel()
+    begin = np.arange(len(windows)) * (n + 1)
     for walk in range(WALKS):
-        sampled = np.random.default_rng(walk).permutation(max(n * 9 // 5, 1))[:SAMPLED_PLACES]
-        bits = mix(words * _U64(2 * walk + 1) + _U64(walk))
-        place, key = np.zeros(len(windows), np.int64), np.full(len(windows), walk, _U64)
-        for step in range(sampled.max() + 1):
+        sampled = np.sort(np.random.default_rng(walk).permutation(max(n * 9 // 5, 1))[:SAMPLED_PLACES])
+        bits = np.where(words != 0, mix(words * _U64(2 * walk + 1) + _U64(walk)), _U64(0)).view(np.int64)
+        place, seen = begin.copy(), []
+        for step in range(sampled[-1] + 1):
             if step in sampled:
-                key = mix(key * _U64(3) + words[rows, place])
-            place = np.minimum(place + ((bits[rows, place] >> _U64(step)) & _U64(1)).astype(np.int64), n)
-        yield key
+                seen.append(words[place])
+            place += (bits[place] >> step) & 1
+        for i, j in combinations(range(len(seen)), 2) if len(seen) > 1 else [(0, 0)]:
+            place_pair = ((walk * SAMPLED_PLACES + i) * SAMPLED_PLACES + j) * 0xBF58476D1CE4E5B9 % (1 << 64)
+            yield seen[i] * _U64(0x9E3779B97F4A7C15) + seen[j] * _U64(0xD1342543DE82EF95) + _U64(place_pair)
 
 
 class _Blocks:
@@ -96,7 +101,9 @@ class _Blocks:
         self.words = blocks = np.array([words[i][at : at + n] for i, at in places])
         keys = np.concatenate(list(_walk_keys(blocks)))
         order = np.argsort(keys)
-        self.keys, self.block = keys[order], np.tile(np.arange(len(blocks), dtype=np.int32), WALKS)[order]
+        self.keys, self.block = keys[order], (order % len(blocks)).astype(np.int32)
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[keys >> _U64(42)] = True
         self.used, times = np.unique(blocks, return_counts=True)
         self.least_rare = min(RARE_WORDS, n - most)
         # Any choice of words would do; those that few blocks have are the most telling.
@@ -124,18 +131,23 @@ class _Blocks:
     def met(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of windows and blocks that agree in one of the walks and have enough words in common."""
         pairs = []
-        for key in _walk_keys(windows):
-            low = np.searchsorted(self.keys, key)
-            size = np.searchsorted(self.keys, key, "right") - low
+        for keys in _walk_keys(windows):
+            some = np.flatnonzero(self.maybe[keys >> _U64(42)])
+            low = np.searchsorted(self.keys, keys[some])
+            size = np.searchsorted(self.keys, keys[some], "right") - low
             blocks = self.block[np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())]
-            pairs.append(np.unique(np.repeat(np.arange(len(windows)), size) * len(self.item) + blocks))
+            pairs.append(np.repeat(some, size) * len(self.item) + blocks)
         window, block = np.divmod(np.unique(np.concatenate(pairs)), len(self.item))
-        alike = np.zeros(len(window), bool)
+        alike = [np.zeros(0, np.int64)]
         for part in range(0, len(window), 20_000):
-            some = slice(part, part + 20_000)
-            own = self.words[block[some]]
-            shared = sum((windows[window[some]] == own[:, i : i + 1]).any(axis=1).astype(np.int64) for i in range(self.n))
-            alike[some] = shared >= self.n - self.most
+            places = np.arange(part, min(part + 20_000, len(window)))
+            left, own, missing = windows[window[places]], self.words[block[places]], np.zeros(len(places), np.int64)
+            for i in range(self.n):
+                missing += (left != own[:, i : i + 1]).all(axis=1)
+                if i % 4 == 3 or i == self.n - 1:
+                    places, left, own, missing = (x[missing <= self.most] for x in (places, left, own, missing))
+            alike.append(places)
+        alike = np.concatenate(alike)
         return window[alike], block[alike]
 
 
