@@ -16,8 +16,10 @@ from resaleflow.llm.frames import free_name, map_columns
 from resaleflow.llm.text_arrays import TextChunk, chunks
 
 UNKNOWN = "und"
-#: Of each language that many labelled texts are taken at most, SAMPLE_BYTES of them altogether.
-SAMPLE_TEXTS, SAMPLE_BYTES = 64, 48_000
+#: Of each language that many labelled texts are taken at most, and so many of their characters altogether.
+SAMPLE_TEXTS, SAMPLE_CHARS = 64, 48_000
+#: A text gives its share of the sample in that many stretches.
+STRETCHES = 5
 #: Texts are parsed in stretches of that length side by side; a stretch begins a new phrase.
 STRETCH = 1024
 
@@ -108,23 +110,27 @@ class LanguageModel:
         return total
 
 
-def learn(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
+def learn(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Learns each non-null value of `lang` from a bounded sample of its texts, chosen by a hash of doc_id.
 
-    Every text of the sample gives an equal share of `sample_bytes` at most. The size of the sample
-    is the only limit; texts to be judged are always parsed whole.
+    Every text of the sample gives the same number of characters, in stretches from all its parts, or is
+    taken whole if it has no more. The size of the sample is the only limit; texts to be judged are
+    always parsed whole. Other columns don't matter; rows without doc_id, lang or text teach nothing.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     some = documents.where("lang is not null and doc_id is not null and length(text) > 0").select("doc_id", "lang")
     some = some.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_texts).select("doc_id", "lang")
-    share = sample_bytes // sample_texts
-    texts = documents.select("doc_id", "lang", F.substring(F.lower("text"), 1, 4 * share).alias("text"))
+    size, length = sample_chars // sample_texts // STRETCHES, F.char_length("text")
+    begins = [F.floor((length - size) * i / (STRETCHES - 1)).cast("int") + 1 for i in range(STRETCHES)]
+    spread = F.concat_ws(" ", *[F.substr("text", begin, F.lit(size)) for begin in begins])
+    taken = F.when(length <= size * STRETCHES, F.col("text")).otherwise(spread)
+    texts = documents.select("doc_id", "lang", F.lower(taken).alias("text"))
     rows = texts.join(F.broadcast(some), ["doc_id", "lang"]).orderBy("lang", "doc_id", "text").collect()
     samples: dict[str, bytes] = {}
     for row in rows:
         for chunk in chunks(pa.array([row["text"]])):
-            samples[row["lang"]] = samples.get(row["lang"], b"") + _letters(chunk)[0].tobytes()[: 2 * share]
-    return LanguageModel({k: v[:sample_bytes] for k, v in samples.items() if v})
+            samples[row["lang"]] = samples.get(row["lang"], b"") + _letters(chunk)[0].tobytes()
+    return LanguageModel({k: v for k, v in samples.items() if v})
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
