@@ -101,7 +101,8 @@ def split_fields(body: DataFrame, headers: DataFrame, known: list[str] | None =
 
     ``known`` limits the files to those whose header has one of these names at least. A record can be
     bound if it has as many fields as its own file's header and its quotes match. Headers of different
-    width go through one CSV schema, that of the widest: shorter records get empty fields at their end.
+    width go through one CSV schema: records get empty fields at their end until they have one more than
+    the widest header. A quote that isn't closed takes these in, so that fields are missing then.
 
     The headers' size is measured first, so that raw lines are shuffled only if the headers
     of all files are too large to broadcast.
@@ -111,8 +112,8 @@ def split_fields(body: DataFrame, headers: DataFrame, known: list[str] | None =
     size, width = _collected_width(named, usable)
     named = named.select("h_file", "header", F.when(usable, F.col("names")).alias("names"))
     lines = body.join(F.broadcast(named) if size <= BROADCAST_BYTES else named, F.col("file_name") == F.col("h_file"), "left")
-    schema = ", ".join(f"f{i} STRING" for i in range(width)) + ", _corrupt STRING"
-    filled = F.concat("line", F.repeat(F.lit(","), F.lit(width) - F.size("names")))
+    schema = ", ".join(f"f{i} STRING" for i in range(width + 1)) + ", _corrupt STRING"
+    filled = F.concat("line", F.repeat(F.lit(","), F.lit(width + 1) - F.size("names")))
     split = lines.withColumn("rec", F.when(F.col("names").isNotNull(), F.from_csv(filled, schema, CSV_OPTIONS)))
     fields = F.when(F.col("rec._corrupt").isNull() & F.col("rec").isNotNull(), F.array(*[F.col(f"rec.f{i}") for i in range(width)]))
     return split.withColumn("fields", fields).drop("rec", "h_file")

@@ -50,6 +50,12 @@ def test_files_in_batch_and_as_a_stream(spark, tmp_path):
     assert _sorted(records.collect()) == sorted(GOOD, key=repr) and quarantine.count() == len(BAD)
 
 
+def test_a_quote_left_open_in_the_last_field(spark):
+    lines = [("a", 1, "price,title"), ("a", 2, '1,"open'), ("a", 3, '2,"closed"')]
+    parsed = parse_export_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert [r.title for r in parsed.records.collect()] == ["closed"] and [r.line_no for r in parsed.quarantine.collect()] == [2]
+
+
 def test_header_names(spark):
     headers = ["a,b", '"a",b', "a,,b,", '"a,""b""",c', "", '"a', 'a"b,c', None]
     frame = spark.createDataFrame([(i, h) for i, h in enumerate(headers)], "i int, h string").select("i", header_names(F.col("h")).alias("n"))
