@@ -1,80 +1,149 @@
 """Phones that a seller lists again under another listing_id.
 
 Listings are linked through their titles: same seller, model and storage, and nearly the same words.
-Equal sets of words are compared once, however many listings have them. Of two sets that share at
-least 80% of their words, one of the rarest few words of either is in both, so only sets
-that meet in such a word are compared.
+Each listing looks through the earlier ones of its phone, the one seen last first, and stops at the first
+similar title, so that pairs of similar titles, whose number grows with the square of a bulk seller's
+listings, are never made. A seller's many listings of one phone are dealt out by their rarest words: of two
+titles that share at least 80% of their words, two of the rarest few words of either are in both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .cleaning import clean_listings
 
 #: Words in both titles, of the words in either, in percent.
 MIN_OVERLAP_PCT = 80
+#: Scrapes of one seller's phone above which its listings are dealt out by words, and the share of them that makes a word frequent.
+BULK_ROWS, FREQUENT = 2000, 0.01
+#: Listings that are searched together.
+CHUNK_ROWS = 100_000
 _PHONE = ("owner", "model_family", "storage")
-_TITLE = (*_PHONE, "words")
 
 
-def _listings(raw: DataFrame) -> DataFrame:
+def _words(title: str) -> Column:
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))))
+
+
+def _phone(row: str = "") -> list[Column]:
+    return [F.lower(F.trim(f"{row}seller")).alias("owner"), F.col(f"{row}model_family"), F.col(f"{row}storage_gb_numeric").alias("storage")]
+
+
+def _listings(scrapes: DataFrame) -> DataFrame:
     """Each listing that can be a relisting or be relisted: phone, sorted distinct title words, first and last scrape."""
     columns = F.struct("title", "seller", "model_family", "storage_gb_numeric")
-    spans = clean_listings(raw.where("scraped_at is not null")).groupBy("listing_id").agg(
+    spans = scrapes.groupBy("listing_id").agg(
         F.max_by(columns, "scraped_at").alias("last_row"), F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen")
     )
-    words = F.regexp_extract_all(F.lower("last_row.title"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
-    found = spans.select(
-        "listing_id", "first_seen", "last_seen",
-        F.lower(F.trim("last_row.seller")).alias("owner"), "last_row.model_family", F.col("last_row.storage_gb_numeric").alias("storage"),
-        F.array_sort(F.array_distinct(words)).alias("words"),
-    )
+    found = spans.select("listing_id", "first_seen", "last_seen", *_phone("last_row."), _words("last_row.title").alias("words"))
     return found.where("owner is not null and model_family is not null and storage > 0 and size(words) > 0")
 
 
-def similar_titles(titles: DataFrame) -> DataFrame:
-    """Ordered pairs of distinct titles (``_TITLE`` columns) of one phone that are similar, equal ones included: other words and overlap."""
-    each = titles.select(*_TITLE, F.explode("words").alias("word"))
-    common = each.groupBy(*_PHONE, "word").agg(F.count(F.lit(1)).alias("times"))
-    rarest = each.join(common, [*_PHONE, "word"]).groupBy(*_TITLE).agg(F.array_sort(F.collect_list(F.struct("times", "word"))).alias("by_times"))
-    # At least 80% of a title's words are in any similar one, so one of these few is.
-    few = F.size("words") - F.ceil(F.size("words") * MIN_OVERLAP_PCT / 100).cast("int") + 1
-    meeting = rarest.select(*_TITLE, F.explode(F.slice("by_times.word", F.lit(1), few)).alias("word"))
-    other = meeting.withColumnRenamed("words", "other_words")
-    enough = lambda a, b: F.size(a) * 100 >= F.size(b) * MIN_OVERLAP_PCT
-    met = meeting.join(other, [*_PHONE, "word"]).where(enough("words", "other_words") & enough("other_words", "words"))
-    both = F.size(F.array_intersect("words", "other_words"))
-    either = F.size("words") + F.size("other_words") - both
-    compared = met.where(both * 100 >= either * MIN_OVERLAP_PCT).select(*_TITLE, "other_words", (both / either).alias("overlap"))
-    return compared.distinct()
+def _bulk_phones(scrapes: DataFrame) -> DataFrame:
+    """Phones with many scrapes, and the frequent words of their titles, the most frequent last."""
+    rows = scrapes.select(*_phone(), "title")
+    bulk = rows.groupBy(*_PHONE).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > BULK_ROWS)
+    times = rows.join(bulk, [*_PHONE]).select(*_PHONE, "rows", F.explode(_words("title")).alias("word")).groupBy(*_PHONE, "rows", "word").count()
+    frequent = F.when(F.col("count") > F.col("rows") * FREQUENT, F.struct("count", "word"))
+    return times.groupBy(*_PHONE).agg(F.array_sort(F.collect_list(frequent)).alias("frequent")).select(*_PHONE, "frequent.word")
+
+
+def _places(listings: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Each listing once for every ``place`` where it meets similar ones: its phone or, in bulk, two of its rarest words."""
+    placed = listings.join(bulk, [*_PHONE], "left")
+    by_rarity = F.array_sort(F.transform("words", lambda w: F.struct(F.array_position("word", w).alias("often"), w.alias("text"))))["text"]
+    # At least 80% of a title's words are in any similar one, so two of these few are.
+    few = F.size("words") - F.ceil(F.size("words") * MIN_OVERLAP_PCT / 100).cast("int") + 2
+    placed = placed.withColumn("rare", F.when(F.col("word").isNotNull(), F.slice(by_rarity, F.lit(1), few)))
+    pairs = F.flatten(F.transform("rare", lambda a, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda b: F.xxhash64(*_PHONE, a, b))))
+    places = F.when(F.size("rare") > 1, pairs).otherwise(F.array(F.xxhash64(*_PHONE, F.col("rare")[0])))
+    return placed.select(
+        F.explode(F.when(F.col("rare").isNull(), F.array(F.xxhash64(*_PHONE))).otherwise(places)).alias("place"),
+        F.xxhash64(*reversed(_PHONE)).alias("phone"), F.transform("words", lambda w: F.xxhash64(w)).alias("words"),
+        F.unix_micros("first_seen").alias("first_seen"), F.unix_micros("last_seen").alias("last_seen"), "listing_id",
+    )
+
+
+def _search(rows: pa.Table) -> pa.RecordBatch:
+    """For each listing the latest earlier one at its place with a similar title."""
+    place, phone, first, last, ids = (rows[c].to_numpy() for c in ("place", "phone", "first_seen", "last_seen", "listing_id"))
+    lists = rows["words"].combine_chunks()
+    words, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    # Words that are in one of two titles leave their bit in the difference of these, unless they meet in one.
+    bits = np.bitwise_xor.reduceat(np.uint64(1) << (words.view(np.uint64) & np.uint64(63)), starts)
+
+    _, group = np.unique(place, return_inverse=True)
+    times, moment = np.unique(np.concatenate([first, last]), return_inverse=True)
+    began, ended = group * len(times) + moment[: len(ids)], group * len(times) + moment[len(ids) :]
+    order = np.lexsort((ids, ended))
+    at, lowest = np.searchsorted(ended[order], began), np.searchsorted(ended[order], group * len(times))
+
+    source, overlap = np.full(len(ids), -1), np.zeros(len(ids))
+    looking = np.flatnonzero(at > lowest)
+    while len(looking):
+        at[looking] -= 1
+        other = order[at[looking]]
+        both_sizes = sizes[looking] + sizes[other]
+        # At an overlap of p percent, (100 - p) / (100 + p) of the words of both titles are in one only.
+        near = np.bitwise_count(bits[looking] ^ bits[other]) * np.int64(100 + MIN_OVERLAP_PCT) <= both_sizes * (100 - MIN_OVERLAP_PCT)
+        near &= phone[looking] == phone[other]
+        a, b, either = looking[near], other[near], both_sizes[near]
+        common = _common_words(words, starts, sizes, a, b)
+        either = either - common
+        similar = common * 100 >= either * MIN_OVERLAP_PCT
+        source[a[similar]], overlap[a[similar]] = b[similar], common[similar] / either[similar]
+        looking = looking[(source[looking] < 0) & (at[looking] > lowest[looking])]
+    found = np.flatnonzero(source >= 0)
+    earlier = source[found]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[found], last[earlier], ids[earlier], overlap[found])], ["listing_id", "last_seen", "relisted_from", "title_overlap"])
+
+
+def _common_words(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of words that the titles ``a`` share with the titles ``b``, pair by pair."""
+    titles, pair = np.concatenate([a, b]), np.tile(np.arange(len(a)), 2)
+    count = sizes[titles]
+    pair, first = np.repeat(pair, count), np.cumsum(count) - count
+    word = words[np.repeat(starts[titles] - first, count) + np.arange(len(pair))]
+    order = np.lexsort((word, pair))
+    pair, word = pair[order], word[order]
+    # A title has a word once.
+    twice = (pair[1:] == pair[:-1]) & (word[1:] == word[:-1])
+    return np.bincount(pair[1:][twice], minlength=len(a))
+
+
+def _search_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`_search` over rows sorted by place, some whole places at a time."""
+    held, rows, enough = [], 0, CHUNK_ROWS
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= enough:
+            table = pa.Table.from_batches(held)
+            place = table["place"].to_numpy()
+            whole = int(np.searchsorted(place, place[-1]))
+            if whole:
+                yield _search(table.slice(0, whole))
+            held, rows = table.slice(whole).to_batches(), len(place) - whole
+            enough = max(CHUNK_ROWS, 2 * rows)
+    if rows:
+        yield _search(pa.Table.from_batches(held))
 
 
 def relisted_phones(raw: DataFrame) -> DataFrame:
     """listing_id, relisted_from and title_overlap of each listing that relists an earlier one of its seller.
 
     The earlier listing's last scrape is before the later one's first; of several the one seen last
-    counts, then the greatest listing_id. Within a title the days are looked through first and
-    then the one day, so that no task sorts all listings of a title that a bulk seller uses.
+    counts, then the greatest listing_id.
     """
-    listings = _listings(raw)
-    pairs = similar_titles(listings.select(*_TITLE).distinct())
-    day = lambda time: F.floor(F.unix_micros(time) / F.lit(86_400_000_000))
-    earlier = listings.select(*_PHONE, F.col("words").alias("other_words"), F.struct("last_seen", "listing_id").alias("seen"))
-    ended = earlier.join(pairs, [*_PHONE, "other_words"]).select(*_TITLE, day("seen.last_seen").alias("day"), F.struct("seen.*", "overlap").alias("ended"))
-    started = listings.select(*_TITLE, day("first_seen").alias("day"), "listing_id", "first_seen")
-
-    days = ended.groupBy(*_TITLE, "day").agg(F.max("ended").alias("ended"))
-    asked = started.select(*_TITLE, "day").distinct()
-    none = F.lit(None).cast(days.schema["ended"].dataType)
-    timeline = days.select("*", F.lit(False).alias("asked")).unionByName(asked.select("*", none.alias("ended"), F.lit(True).alias("asked")))
-    past = Window.partitionBy(*_TITLE).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    before = timeline.withColumn("ended", F.max("ended").over(past)).where("asked and ended is not null").select(*_TITLE, "day", F.lit(None).cast("timestamp").alias("at"), "ended")
-
-    # Within the day: what ended before it comes first, then listings by time; one that starts sees only earlier ends.
-    ends = before.unionByName(ended.select(*_TITLE, "day", F.col("ended.last_seen").alias("at"), "ended"))
-    rows = ends.select("*", F.lit(None).cast("long").alias("listing_id")).unionByName(started.select(*_TITLE, "day", F.col("first_seen").alias("at"), none.alias("ended"), "listing_id"))
-    order = Window.partitionBy(*_TITLE, "day").orderBy(F.asc_nulls_first("at"), F.asc_nulls_last("listing_id")).rowsBetween(Window.unboundedPreceding, 0)
-    found = rows.withColumn("from", F.max("ended").over(order)).where("listing_id is not null and from is not null")
-    return found.select("listing_id", F.col("from.listing_id").alias("relisted_from"), F.col("from.overlap").alias("title_overlap"))
+    scrapes = clean_listings(raw.where("scraped_at is not null"))
+    placed = _places(_listings(scrapes), _bulk_phones(scrapes)).repartition("place").sortWithinPartitions("place")
+    found = placed.mapInArrow(_search_places, "listing_id long, last_seen long, relisted_from long, title_overlap double")
+    latest = found.groupBy("listing_id").agg(F.max(F.struct("last_seen", "relisted_from", "title_overlap")).alias("latest"))
+    return latest.select("listing_id", "latest.relisted_from", "latest.title_overlap")
