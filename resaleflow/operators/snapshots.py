@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import mean_half_even, to_cents
@@ -25,20 +25,26 @@ def latest_listings(df: DataFrame) -> DataFrame:
     return latest.select("listing_id", *[F.col("latest").getField(c).alias(c) for c in others])
 
 
-def latest_of_feeds(listings: DataFrame, records: DataFrame) -> DataFrame:
+def latest_of_feeds(listings: DataFrame, records: DataFrame, *groups: Column) -> DataFrame:
     """One row per listing_id of either source, the one scraped last, taken whole, with file_name and line_no.
 
     At equal times a feed record (with file_name and line_no) beats a row of ``listings`` that comes
     from no feed, and among feed records the greatest file name, then the greatest line number wins. A missing
     time counts as oldest. So feeds can be merged in any order, and again.
+
+    ``groups`` are named functions of the listing_id. The result has them as columns and comes sorted and
+    dealt out by them, so that it can be written by group without another shuffle.
     """
-    names = [F.col(ident(c)) for c in RAW_SCHEMA.names]
+    names, order = RAW_SCHEMA.names, ("scraped_at", "file_name", "line_no")
     source = [F.col(c) if c in listings.columns else F.lit(None).cast(t).alias(c) for c, t in (("file_name", "string"), ("line_no", "long"))]
+    rows = listings.select(*names, *source).unionByName(records.select(*names, *order[1:])).where("listing_id is not null")
+    grouped = rows.select("*", *groups)
+    keys = grouped.columns[len(rows.columns) :]
+    if keys:
+        grouped = grouped.repartition(*keys)
     # In comparisons of structs NULL comes first.
-    ranked = [df.select(F.struct(*names).alias("row"), F.struct("scraped_at", *own).alias("rank")) for df, own in ((listings, source), (records, ["file_name", "line_no"]))]
-    rows = ranked[0].unionByName(ranked[1]).where("row.listing_id is not null")
-    latest = rows.groupBy("row.listing_id").agg(F.max_by(F.struct("row", "rank"), "rank").alias("latest"))
-    return latest.select("latest.row.*", "latest.rank.file_name", "latest.rank.line_no")
+    latest = grouped.groupBy(*keys, "listing_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "listing_id"]), F.struct(*order)).alias("latest"))
+    return latest.select("listing_id", "latest.*", *keys)
 
 
 def latest_inventory_by_model(df: DataFrame) -> DataFrame:

@@ -20,12 +20,19 @@ from .storage import latest_version, next_version_path, publish_parquet
 
 #: Listings in a bucket when the table is made, about, and the most buckets that it gets.
 BUCKET_ROWS, MOST_BUCKETS = 500_000, 4096
+#: Parts in which the rows of a bucket are dealt out to tasks, so that these get about equally many.
+PARTS = 8
 #: Beside the cleaned columns, the feed record that a row came from, which decides between equal times; NULL if from no feed.
 SCHEMA = T.StructType([*CLEANED_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
 
 
 def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("listing_id"), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64("listing_id"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _latest(listings: DataFrame, records: DataFrame, buckets: int) -> DataFrame:
+    """Cleaned rows of :func:`.snapshots.latest_of_feeds`, dealt out by bucket."""
+    return clean_listings(latest_of_feeds(listings, records, _bucket(buckets), F.pmod(F.hash("listing_id"), F.lit(PARTS)).alias("part")))
 
 
 def _folders(spark: SparkSession, root: str) -> dict[int, str]:
@@ -37,10 +44,9 @@ def _folders(spark: SparkSession, root: str) -> dict[int, str]:
 
 
 def _write(rows: DataFrame, root: str, folders: dict[int, str | None], touched: list[int]) -> None:
-    """Write the touched buckets anew, then the list of all folders."""
+    """Write the touched buckets anew, from rows of :func:`_latest`, then the list of all folders."""
     spark, path = rows.sparkSession, next_version_path(f"{root}/data")
-    placed = rows.select(*SCHEMA.names, _bucket(len(folders)).alias("bucket"))
-    placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    rows.select(*SCHEMA.names, "bucket").write.partitionBy("bucket").parquet(path)
     filled = {r.bucket for r in spark.read.schema("bucket int").parquet(path).distinct().collect()}
     listed = folders | {b: f"{path}/bucket={b}" if b in filled else None for b in touched}
     publish_parquet(spark.createDataFrame(sorted(listed.items()), "bucket int, folder string").coalesce(1), f"{root}/folders")
@@ -50,7 +56,7 @@ def create_inventory(listings: DataFrame, root: str) -> None:
     """Make the table at ``root`` from raw listings: one cleaned row per listing_id, its latest scrape."""
     none = listings.limit(0).select(*RAW_SCHEMA.names, F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"))
     buckets = min(MOST_BUCKETS, 8 + listings.count() // BUCKET_ROWS)
-    _write(clean_listings(latest_of_feeds(listings, none)), root, dict.fromkeys(range(buckets)), list(range(buckets)))
+    _write(_latest(listings, none, buckets), root, dict.fromkeys(range(buckets)), list(range(buckets)))
 
 
 def read_inventory(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
@@ -69,7 +75,7 @@ def update_inventory(records: DataFrame, root: str) -> list[int]:
     spark = records.sparkSession
     folders = _folders(spark, root)
     known = records.where("listing_id is not null")
-    touched = sorted(r.bucket for r in known.select(_bucket(len(folders)).alias("bucket")).distinct().collect())
+    touched = sorted(r.bucket for r in known.select(_bucket(len(folders))).distinct().collect())
     if touched:
-        _write(clean_listings(latest_of_feeds(read_inventory(spark, root, touched), known)), root, folders, touched)
+        _write(_latest(read_inventory(spark, root, touched), known, len(folders)), root, folders, touched)
     return touched

@@ -129,3 +129,12 @@ def test_an_update_rewrites_only_the_buckets_of_its_listings(spark, monkeypatch)
         update_inventory(feed((*row(3, 9, "lost"), "c", 1), (*row(99, 9, "lost"), "c", 2)), root)
     assert title() == "new" and set(files()) == set(before)
     assert update_inventory(feed((*row(None, 9, "no id"), "b", 8)), root) == []
+
+
+def test_an_update_shuffles_the_inventory_once(spark):
+    listings = edge_listings(spark)
+    none = listings.limit(0).withColumns({"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")})
+    latest = inventory._latest(listings, none, 8)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning(bucket" in plan
+    assert sorted(r.listing_id for r in latest.collect()) == sorted(e[0] for e in EDGE)
