@@ -18,7 +18,9 @@ from .storage import run_folder
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Lines of the text files in ``folder``, with file name and the start of the split that they come from."""
     # A byte order mark or the carriage return of a Windows line end is no part of a line.
-    line = F.regexp_replace("value", "^\ufeff|\r\\z", "").alias("line")
+    value = F.col("value")
+    marked = value.startswith("\ufeff") | value.endswith("\r")
+    line = F.when(marked, F.regexp_replace(value, "^\ufeff|\r\\z", "")).otherwise(value).alias("line")
     frame = reader.format("text").option("lineSep", "\n").load(folder)
     return frame.select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"), line)
 

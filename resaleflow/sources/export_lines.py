@@ -65,21 +65,23 @@ class ParsedExports:
     parsed: DataFrame
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, parse ok) of one field's text; empty fields and NA numbers are NULL."""
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    """Value of one field's text; NULL if it is missing or does not parse."""
     if isinstance(dtype, T.StringType):
-        return text, F.lit(True)
+        return text
     if isinstance(dtype, T.TimestampType):
-        ok = text.isNull() | text.rlike(TIMESTAMP_PATTERN)
-        value = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(TIMESTAMP_FORMAT))
-        return value, ok & (text.isNull() | value.isNotNull())
-    missing = text.isNull() | (text == F.lit(MISSING_NUMBER))
+        return F.when(text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(TIMESTAMP_FORMAT)))
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
         shaped = text.rlike(_INTEGER)
     else:
         shaped = text.rlike(_DECIMAL) | text.isin(list(_SPECIAL_DOUBLE))
-    value = F.when(~missing & shaped, text.try_cast(dtype))
-    return value, missing | (shaped & value.isNotNull())
+    return F.when(shaped, text.try_cast(dtype))
+
+
+def _unparsed(text: Column, value: Column, dtype: T.DataType) -> Column:
+    """Whether a field has a text that is no value of its type; empty fields and NA numbers are missing instead."""
+    given = text.isNotNull() if isinstance(dtype, T.TimestampType) else text != F.lit(MISSING_NUMBER)
+    return given & value.isNull()
 
 
 def header_names(header: Column) -> Column:
@@ -91,7 +93,7 @@ def header_names(header: Column) -> Column:
 
 def _collected_width(headers: DataFrame, usable: Column) -> tuple[int, int]:
     """Bytes of all headers, and the number of columns in the widest usable one."""
-    row_bytes = 2 * F.octet_length("header") + F.octet_length("file_name") + 64
+    row_bytes = 2 * F.octet_length("header") + F.octet_length("file_name") + 4 * F.size("places") + 80
     size, width = headers.agg(F.sum(row_bytes), F.max(F.when(usable, F.size("names")))).first()
     return size or 0, width or 1
 
@@ -99,7 +101,8 @@ def _collected_width(headers: DataFrame, usable: Column) -> tuple[int, int]:
 def split_fields(body: DataFrame, headers: DataFrame, known: list[str] | None = None) -> DataFrame:
     """Record lines with ``header``, the ``names`` in it, and their ``fields``, which are NULL if they can't be bound to the names.
 
-    ``known`` limits the files to those whose header has one of these names at least. A record can be
+    ``known`` limits the files to those whose header has one of these names at least. ``places`` has where the
+    fields of these names are, from 0, or -1; they are looked up once per file, not per record. A record can be
     bound if it has as many fields as its own file's header and its quotes match. Headers of different
     width go through one CSV schema: records get empty fields at their end until they have one more than
     the widest header. A quote that isn't closed takes these in, so that fields are missing then.
@@ -108,9 +111,10 @@ def split_fields(body: DataFrame, headers: DataFrame, known: list[str] | None =
     of all files are too large to broadcast.
     """
     named = headers.select(F.col("file_name").alias("h_file"), "header", "file_name", header_names(F.col("header")).alias("names"))
+    named = named.withColumn("places", F.array(*[F.array_position("names", n).cast("int") - 1 for n in known or []]))
     usable = F.col("names").isNotNull() if known is None else F.coalesce(F.arrays_overlap("names", F.lit(known)), F.lit(False))
     size, width = _collected_width(named, usable)
-    named = named.select("h_file", "header", F.when(usable, F.col("names")).alias("names"))
+    named = named.select("h_file", "header", F.when(usable, F.col("names")).alias("names"), "places")
     lines = body.join(F.broadcast(named) if size <= BROADCAST_BYTES else named, F.col("file_name") == F.col("h_file"), "left")
     schema = ", ".join(f"f{i} STRING" for i in range(width + 1)) + ", _corrupt STRING"
     filled = F.concat("line", F.repeat(F.lit(","), F.lit(width + 1) - F.size("names")))
@@ -130,7 +134,9 @@ def parse_records(body: DataFrame, headers: DataFrame, schema: T.StructType = RA
 
     Columns that a header lacks are NULL, others than those of ``schema`` are left out, and of equal
     names the first counts. ``skip_headers`` leaves out lines that equal their file's header.
-    Every step is a narrow projection that stays inside whole-stage codegen.
+    Every step is a narrow projection. Fields are put in the order of ``schema`` as one array and types are
+    checked once, which keeps Spark's generated methods below the 8,000 bytes that the JVM compiles at most;
+    it interprets longer ones, several times slower.
     """
     names = [f.name for f in schema.fields]
     lines = split_fields(body, headers, names)
@@ -141,30 +147,20 @@ def parse_records(body: DataFrame, headers: DataFrame, schema: T.StructType = RA
         F.col("header").isNotNull().alias("has_header"),
         F.col("names").isNotNull().alias("header_usable"),
         F.col("fields").isNotNull().alias("bound"),
-        *[F.try_element_at("fields", F.nullif(F.array_position("names", n), F.lit(0)).cast("int")).alias(f"t{i}") for i, n in enumerate(names)],
-    )
-    typed_cols, ok_cols = [], []
-    for i, field in enumerate(schema.fields):
-        value, ok = _typed(F.col(f"t{i}"), field.dataType)
-        typed_cols.append(value.cast(field.dataType).alias(field.name))
-        ok_cols.append(ok.alias(f"ok{i}"))
-    typed = texts.select(
-        "file_name", "line_no", "line", "has_header", "header_usable", "bound", *typed_cols, *ok_cols,
+        F.transform("places", lambda place: F.get("fields", place)).alias("texts"),
     )
+    typed = texts.select("*", *[_typed(F.col("texts")[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
     reason = F.coalesce(
         F.when(~F.col("has_header"), F.lit("no header")),
         F.when(~F.col("header_usable"), F.lit("header does not name the columns")),
         F.when(~F.col("bound"), F.lit("field count or quoting")),
-        *[F.when(~F.col(f"ok{i}"), F.lit(f"bad {n}")) for i, n in enumerate(names)],
+        *[F.when(_unparsed(F.col("texts")[i], F.col(f.name), f.dataType), F.lit(f"bad {f.name}")) for i, f in enumerate(schema.fields) if not isinstance(f.dataType, T.StringType)],
     )
     parsed = typed.select("file_name", "line_no", "line", *names, reason.alias("reason"))
-    good = F.col("bound")
-    for i in range(len(names)):
-        good = good & F.col(f"ok{i}")
     # Emit each good record through a generator rather than a filter: a filter would be
     # pushed below the projections and make Spark parse and convert every line twice.
     payload = F.struct(*[F.col(n) for n in names], F.col("file_name"), F.col("line_no"))
-    records = typed.select(F.inline(F.filter(F.array(payload), lambda _: good)))
+    records = parsed.select(F.inline(F.filter(F.array(payload), lambda _: F.col("reason").isNull())))
     bad = F.struct(F.col("file_name"), F.col("line_no"), F.col("line"), F.col("reason"))
     quarantine = parsed.select(F.inline(F.filter(F.array(bad), lambda _: F.col("reason").isNotNull())))
     return ParsedExports(records=records, quarantine=quarantine, parsed=parsed)
