@@ -88,6 +88,7 @@ def merge_feeds(lines: DataFrame, inventory_root: str, quarantine_root: str) ->
     buckets of the inventory that were rewritten, and the path of the new version of the quarantine.
     """
     folder = run_folder(lines.sparkSession, "parsed_feeds")
-    records, quarantined = store_and_split(parse_export_lines(lines).parsed, folder, required=("listing_id",))
+    parsed = parse_export_lines(lines, header_folder=f"{folder}/headers").parsed
+    records, quarantined = store_and_split(parsed, f"{folder}/lines", required=("listing_id",))
     rejected = publish_parquet(quarantined, quarantine_root)
     return update_inventory(records, inventory_root), rejected

@@ -123,9 +123,16 @@ def split_fields(body: DataFrame, headers: DataFrame, known: list[str] | None =
     return split.withColumn("fields", fields).drop("rec", "h_file")
 
 
-def parse_export_lines(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> ParsedExports:
-    """Split numbered export lines into typed records (``schema`` + file_name, line_no) and quarantine rows."""
+def parse_export_lines(lines: DataFrame, schema: T.StructType = RAW_SCHEMA, header_folder: str | None = None) -> ParsedExports:
+    """Split numbered export lines into typed records (``schema`` + file_name, line_no) and quarantine rows.
+
+    The headers are looked up twice, to measure and to join them. If they are to be written to ``header_folder``
+    first, a new folder, all lines are read for them only once.
+    """
     headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    if header_folder:
+        headers.hint("rebalance").write.parquet(header_folder)
+        headers = lines.sparkSession.read.schema(headers.schema).parquet(header_folder)
     return parse_records(lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line"), headers, schema)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..operators.cleaning import clean_listings
 from ..operators.snapshots import latest_of_feeds
 from ..schema import CLEANED_SCHEMA, RAW_SCHEMA
-from .storage import latest_version, next_version_path, publish_parquet
+from .storage import folder_names, latest_version, next_version_path, publish_parquet
 
 #: Listings in a bucket when the table is made, about, and the most buckets that it gets.
 BUCKET_ROWS, MOST_BUCKETS = 500_000, 4096
@@ -47,8 +47,9 @@ def _write(rows: DataFrame, root: str, folders: dict[int, str | None], touched:
     """Write the touched buckets anew, from rows of :func:`_latest`, then the list of all folders."""
     spark, path = rows.sparkSession, next_version_path(f"{root}/data")
     rows.select(*SCHEMA.names, "bucket").write.partitionBy("bucket").parquet(path)
-    filled = {r.bucket for r in spark.read.schema("bucket int").parquet(path).distinct().collect()}
-    listed = folders | {b: f"{path}/bucket={b}" if b in filled else None for b in touched}
+    # A bucket without rows has no folder.
+    filled = set(folder_names(spark, path))
+    listed = folders | {b: f"{path}/bucket={b}" if f"bucket={b}" in filled else None for b in touched}
     publish_parquet(spark.createDataFrame(sorted(listed.items()), "bucket int, folder string").coalesce(1), f"{root}/folders")
 
 

@@ -77,6 +77,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in the folder ``path``."""
+    p, fs = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+
+
 def next_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{new_version_id()}"
 
@@ -87,8 +93,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     if not fs.exists(p):
         return None
     jvm = spark.sparkContext._jvm
-    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
-    for name in sorted((n for n in names if n.startswith(VERSION_PREFIX)), reverse=True):
+    for name in sorted((n for n in folder_names(spark, root) if n.startswith(VERSION_PREFIX)), reverse=True):
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}", COMMIT_MARKER)):
             return f"{root.rstrip('/')}/{name}"
     return None

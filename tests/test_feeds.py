@@ -138,3 +138,20 @@ def test_an_update_shuffles_the_inventory_once(spark):
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "hashpartitioning(bucket" in plan
     assert sorted(r.listing_id for r in latest.collect()) == sorted(e[0] for e in EDGE)
+
+
+def test_a_merge_reads_its_lines_once_for_headers_and_once_for_records(spark):
+    text = _file(NAMES, {"listing_id": "1"}, {"listing_id": "78"}) + _file(NAMES[::-1], {"listing_id": "79"})
+    rows = [("f.csv" if i < 4 else "g.csv", i if i < 4 else i - 3, line) for i, line in enumerate(text.splitlines(), 1)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "file_name string, line_no long, line string")
+    out = run_folder(spark, "merge_test")
+    create_inventory(edge_listings(spark), f"{out}/inventory")
+    merge_feeds(lines, f"{out}/inventory", f"{out}/quarantine")
+    assert read.value == 2 * len(rows)
+    assert {78, 79} < {r.listing_id for r in read_inventory(spark, f"{out}/inventory").collect()}
