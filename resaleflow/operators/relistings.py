relisted_phones: don't shuffle all listings to the few bulk phones

Symptom: finding relisted phones shuffled several times what it read.
Evidence: 412 MB shuffled over 0.05 GB of listings; 243 MB of it took every scrape and every listing, with its title words as text, to joins with 10 phones that have many scrapes.
Fix: the phones with many scrapes and their frequent words are written as small tables first, so that Spark knows their size and joins them without a shuffle while they are below its broadcast threshold; phones and words travel as digests, which also makes the joins smaller when they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1116 -> 807 s, shuffle 4.40 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 324 -> 285 MB; at 6 GB of input CPU 5140 -> 3284 s, shuffle 26.90 -> 13.38 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 512 -> 436 MB; with hot keys, at 1 GB of input CPU 1422 -> 1056 s, shuffle 4.93 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 357 -> 285 MB.

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.storage import run_folder
 from .cleaning import clean_listings
 
 #: Words in both titles, of the words in either, in percent.
@@ -24,50 +25,64 @@ MIN_OVERLAP_PCT = 80
 BULK_ROWS, FREQUENT = 2000, 0.01
 #: Listings that are searched together.
 CHUNK_ROWS = 100_000
-_PHONE = ("owner", "model_family", "storage")
+#: A word of a title in small letters, and what a phone must have to be compared with others.
+_WORD, _KNOWN = r"[\p{L}\p{Nd}]+", "seller is not null and model_family is not null and storage_gb_numeric > 0"
 
 
 def _words(title: str) -> Column:
-    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))))
+    """Digests of the distinct words."""
+    return F.transform(F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(_WORD), F.lit(0))), lambda w: F.xxhash64(w))
 
 
-def _phone(row: str = "") -> list[Column]:
-    return [F.lower(F.trim(f"{row}seller")).alias("owner"), F.col(f"{row}model_family"), F.col(f"{row}storage_gb_numeric").alias("storage")]
+def _phone() -> list[Column]:
+    """Two digests of seller, model and storage: where listings of the phone meet, and what tells it from others there."""
+    columns = [F.lower(F.trim("seller")), F.col("model_family"), F.col("storage_gb_numeric")]
+    return [F.xxhash64(*columns).alias("phone_place"), F.xxhash64(*reversed(columns)).alias("phone")]
 
 
 def _listings(scrapes: DataFrame) -> DataFrame:
-    """Each listing that can be a relisting or be relisted: phone, sorted distinct title words, first and last scrape."""
+    """Each listing that can be a relisting or be relisted: phone, title words, first and last scrape."""
     columns = F.struct("title", "seller", "model_family", "storage_gb_numeric")
     spans = scrapes.groupBy("listing_id").agg(
         F.max_by(columns, "scraped_at").alias("last_row"), F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen")
     )
-    found = spans.select("listing_id", "first_seen", "last_seen", *_phone("last_row."), _words("last_row.title").alias("words"))
-    return found.where("owner is not null and model_family is not null and storage > 0 and size(words) > 0")
+    found = spans.select("listing_id", "first_seen", "last_seen", "last_row.*").where(_KNOWN).where(F.lower("title").rlike(_WORD))
+    return found.select("listing_id", F.unix_micros("first_seen").alias("first_seen"), F.unix_micros("last_seen").alias("last_seen"), *_phone(), _words("title").alias("words"))
+
+
+def _written(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written to a folder of this run, so that its size is known when joins with it are planned."""
+    path = run_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _bulk_phones(scrapes: DataFrame) -> DataFrame:
-    """Phones with many scrapes, and the frequent words of their titles, the most frequent last."""
-    rows = scrapes.select(*_phone(), "title")
-    bulk = rows.groupBy(*_PHONE).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > BULK_ROWS)
-    times = rows.join(bulk, [*_PHONE]).select(*_PHONE, "rows", F.explode(_words("title")).alias("word")).groupBy(*_PHONE, "rows", "word").count()
+    """Phones with many scrapes, and the frequent words of their titles, the most frequent last.
+
+    Few phones have that many, so that Spark can send them to all tasks instead of shuffling the listings to them,
+    as long as their table is below its broadcast threshold.
+    """
+    rows = scrapes.where(_KNOWN).select(_phone()[0], "title")
+    bulk = _written(rows.groupBy("phone_place").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > BULK_ROWS), "bulk_phones")
+    times = rows.join(bulk, "phone_place").select("phone_place", "rows", F.explode(_words("title")).alias("word")).groupBy("phone_place", "rows", "word").count()
     frequent = F.when(F.col("count") > F.col("rows") * FREQUENT, F.struct("count", "word"))
-    return times.groupBy(*_PHONE).agg(F.array_sort(F.collect_list(frequent)).alias("frequent")).select(*_PHONE, "frequent.word")
+    words = times.groupBy("phone_place").agg(F.array_sort(F.collect_list(frequent)).alias("frequent"))
+    return _written(words.select("phone_place", F.col("frequent.word").alias("frequent")), "bulk_phone_words")
 
 
 def _places(listings: DataFrame, bulk: DataFrame) -> DataFrame:
-    """Each listing once for every ``place`` where it meets similar ones: its phone or, in bulk, two of its rarest words."""
-    placed = listings.join(bulk, [*_PHONE], "left")
-    by_rarity = F.array_sort(F.transform("words", lambda w: F.struct(F.array_position("word", w).alias("often"), w.alias("text"))))["text"]
+    """Each listing once for every ``place`` where it meets similar ones: its phone's or, in bulk, those of two of its rarest words."""
+    placed = listings.join(bulk, "phone_place", "left")
+    by_rarity = F.array_sort(F.transform("words", lambda w: F.struct(F.array_position("frequent", w).alias("often"), w.alias("word"))))["word"]
     # At least 80% of a title's words are in any similar one, so two of these few are.
     few = F.size("words") - F.ceil(F.size("words") * MIN_OVERLAP_PCT / 100).cast("int") + 2
-    placed = placed.withColumn("rare", F.when(F.col("word").isNotNull(), F.slice(by_rarity, F.lit(1), few)))
-    pairs = F.flatten(F.transform("rare", lambda a, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda b: F.xxhash64(*_PHONE, a, b))))
-    places = F.when(F.size("rare") > 1, pairs).otherwise(F.array(F.xxhash64(*_PHONE, F.col("rare")[0])))
+    placed = placed.withColumn("rare", F.when(F.col("frequent").isNotNull(), F.slice(by_rarity, F.lit(1), few)))
+    pairs = F.flatten(F.transform("rare", lambda a, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda b: F.xxhash64("phone_place", a, b))))
+    places = F.when(F.size("rare") > 1, pairs).otherwise(F.array(F.xxhash64("phone_place", F.col("rare")[0])))
     return placed.select(
-        F.explode(F.when(F.col("rare").isNull(), F.array(F.xxhash64(*_PHONE))).otherwise(places)).alias("place"),
-        F.xxhash64(*reversed(_PHONE)).alias("phone"), F.transform("words", lambda w: F.xxhash64(w)).alias("words"),
-        F.unix_micros("first_seen").alias("first_seen"), F.unix_micros("last_seen").alias("last_seen"), "listing_id",
-    )
+        F.explode(F.when(F.col("rare").isNull(), F.array("phone_place")).otherwise(places)).alias("place"), "phone", "words", "first_seen", "last_seen", "listing_id"
+    )
 
 
 def _search(rows: pa.Table) -> pa.RecordBatch:

@@ -50,6 +50,33 @@ def test_latest_similar_listing_is_found(spark, monkeypatch, bulk_rows):
     assert found == _all_pairs(rows) and len(found) > 100
 
 
+def test_listings_are_not_shuffled_to_the_few_bulk_phones(spark, monkeypatch):
+    monkeypatch.setattr(relistings, "BULK_ROWS", 20)
+    rows = [full_row(EDGE[0], **r) for r in _listings(200)]
+    raw = spark.createDataFrame([*rows, *rows], RAW_SCHEMA)
+    plans, found = [], []
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for most in (before, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+        try:
+            frame = relistings.relisted_phones(raw)
+            found.append(sorted(frame.collect()))
+            plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0] and "SortMergeJoin" in plans[1]
+    assert found[0] == found[1] and len(found[0]) > 30
+
+
+def test_rows_that_belong_to_no_phone_match_nothing(spark):
+    at = lambda day: {"scraped_at": START + timedelta(days=day)}
+    kinds = [{"seller": None}, {"model_family": None}, {"storage_gb_numeric": 0}, {"storage_gb_numeric": None}, {"title": "- !"}, {"title": ""}, {"seller": "known"}]
+    rows = [full_row(EDGE[0], **{"seller": "s", "title": "Phone, as new"} | kind | at(day) | {"listing_id": 10 * i + day}) for i, kind in enumerate(kinds) for day in (1, 2)]
+    rows.append(full_row(EDGE[0], **{"seller": "known", "title": "phone AS new", "scraped_at": None, "listing_id": 99}))
+    found = relistings.relisted_phones(spark.createDataFrame(rows, RAW_SCHEMA)).collect()
+    assert [tuple(r) for r in found] == [(62, 61, 1.0)]
+
+
 def test_a_bulk_seller_whose_titles_are_all_similar(spark):
     # 15,000 titles that differ in one word: more than 200 million similar pairs.
     row = dict(zip(RAW_SCHEMA.names, full_row(EDGE[0]), strict=True))
