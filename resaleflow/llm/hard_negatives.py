op11: compare scattered vectors in blocks instead of giving each a tree node

Symptom: finding hard negatives took far more CPU than comparing every anchor with every vector would.
Evidence: 989 of 1110 CPU seconds per GB were Python's; a cover tree over 17,094 vectors had 13,361 nodes, most with one vector, and bounds were worked out for each node and anchor.
Fix: a node whose groups would hold fewer than 16 vectors on average stays a leaf, and leaves are compared in blocks of 256 vectors; groups of similar vectors are still skipped as a whole.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 207 -> 152 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7386 -> 895 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 449 -> 45 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 0.6 GB of input CPU 245 -> 138 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -21,14 +21,21 @@ from resaleflow.llm.frames import keep_written
 TREE_ROWS, TASK_ANCHORS = 20_000, 10_000
 #: A node with so few vectors is a leaf; the covering angle shrinks by `SHRINK` from level to level.
 LEAF_ROWS, SHRINK = 48, 0.8
+#: Bounds of a node cost about as much as comparing so many vectors: a node whose groups would have fewer on average is a leaf, too.
+GROUP_ROWS = 16
+#: Vectors of a leaf that are compared together.
+BLOCK_ROWS = 256
 #: Anchors that go down a tree together.
 TOGETHER = 256
-#: Each anchor looks at that many of its best leaves in the first two turns, and at all that are left in the third.
+#: Each anchor looks at that many of its best blocks in the first two turns, and at all that are left in the third.
 TURNS = (4, 32)
 
 
 class CoverTree:
-    """Nodes in order of their level; node k covers `order[first[k]:last[k]]`, all within `angle[k]` of its centre."""
+    """Nodes in order of their level; node k covers `order[first[k]:last[k]]`, all within `angle[k]` of its centre.
+
+    Leaves are cut into blocks: the leaf, start and end of each.
+    """
 
     def __init__(self, vectors: np.ndarray):
         self.length = max(float(np.sqrt((vectors**2).sum(axis=1).max(initial=0))), 1.0)
@@ -42,13 +49,9 @@ class CoverTree:
             angles = np.arccos(np.clip(sphere[own] @ sphere[centre[at]], -1, 1))
             angle[at] = float(angles.max(initial=0))
             leaf.append(len(own) <= LEAF_ROWS or angle[at] < 1e-6)
-            if not leaf[at]:
-                groups, left = [], own
-                while len(left):
-                    near = sphere[left] @ sphere[left[0]] >= np.cos(angle[at] * SHRINK)
-                    near[0] = True
-                    groups.append(left[near])
-                    left = left[~near]
+            groups = [] if leaf[at] else self._groups(sphere, own, np.cos(angle[at] * SHRINK))
+            leaf[at] = not groups
+            if groups:
                 self.order[first[at] : last[at]] = np.concatenate(groups)
                 ends = first[at] + np.cumsum([len(g) for g in groups])
                 first += [first[at], *ends[:-1].tolist()]
@@ -59,6 +62,20 @@ class CoverTree:
             at += 1
         self.first, self.last, self.centre, self.parent = (np.array(x) for x in (first, last, centre, parent))
         self.angle, self.leaf = np.array(angle), np.array(leaf)
+        self.blocks = [(k, begin, min(begin + BLOCK_ROWS, last[k])) for k in np.flatnonzero(leaf) for begin in range(first[k], last[k], BLOCK_ROWS)]
+
+    @staticmethod
+    def _groups(sphere: np.ndarray, own: np.ndarray, least: float) -> list[np.ndarray]:
+        """Groups of rows whose cosine with the group's first row is `least` or more; none if they would be too small."""
+        groups, left = [], own
+        while len(left):
+            if (len(groups) + 1) * GROUP_ROWS > len(own):
+                return []
+            near = sphere[left] @ sphere[left[0]] >= least
+            near[0] = True
+            groups.append(left[near])
+            left = left[~near]
+        return groups
 
 
 class _Vectors:
@@ -97,15 +114,15 @@ def _best(tree: CoverTree, vectors: np.ndarray, anchors: np.ndarray, owner: np.n
     inside = (most[:, owner] >= low) & (least[:, owner] <= high)
     for node in range(1, len(inside)):
         inside[node] &= inside[tree.parent[node]]
-    leaves = np.flatnonzero(tree.leaf)
+    leaves = np.array([leaf for leaf, _, _ in tree.blocks], np.int64)
     inside, hope = inside[leaves], np.minimum(most[leaves][:, owner], high)
     place = np.argsort(np.argsort(np.where(inside, -hope, np.inf), axis=0), axis=0)
     enough, begin = low.copy(), 0
     found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     for end in (*TURNS, len(leaves)):
         parts, turn = [found], inside & (place >= begin) & (place < end) & (hope >= enough)
-        for leaf in np.flatnonzero(turn.any(axis=1)):
-            own, windows = tree.order[tree.first[leaves[leaf]] : tree.last[leaves[leaf]]], np.flatnonzero(turn[leaf])
+        for block in np.flatnonzero(turn.any(axis=1)):
+            own, windows = tree.order[slice(*tree.blocks[block][1:])], np.flatnonzero(turn[block])
             asked, which = np.unique(owner[windows], return_inverse=True)
             products = (anchors[asked] @ vectors[own].T)[which]
             w, v = np.nonzero((products >= enough[windows, None]) & (products <= high[windows, None]))

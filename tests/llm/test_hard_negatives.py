@@ -72,3 +72,11 @@ def test_nodes_cover_what_is_below_them():
             assert tree.angle[k] <= hard_negatives.SHRINK * tree.angle[tree.parent[k]] + 1e-6
     leaves = np.flatnonzero(tree.leaf)
     assert sorted(np.concatenate([tree.order[tree.first[k] : tree.last[k]] for k in leaves]).tolist()) == list(range(3000))
+
+
+def test_scattered_vectors_are_compared_in_blocks():
+    # Hardly any two of these are close to each other.
+    tree = CoverTree(np.random.default_rng(6).normal(size=(3000, 64)))
+    assert len(tree.first) < 3000 / 8
+    rows = [tree.order[begin:end] for _, begin, end in tree.blocks]
+    assert sorted(np.concatenate(rows).tolist()) == list(range(3000)) and max(map(len, rows)) <= hard_negatives.BLOCK_ROWS
